@@ -34,9 +34,12 @@ def parse_double(col: Column) -> Column:
     return col.try_cast("double")
 
 
-def parse_integer(col: Column) -> Column:
-    """Text to int; integral decimals such as ``2.0`` convert, ``2.5`` does not."""
-    as_double = col.try_cast("double")
+def parse_integer(col: Column, as_double: Column | None = None) -> Column:
+    """Text to int; integral decimals such as ``2.0`` convert, ``2.5`` does not.
+
+    ``as_double`` may pass the text's double value when it is already computed.
+    """
+    as_double = col.try_cast("double") if as_double is None else as_double
     integral = (as_double == F.floor(as_double)) & (F.abs(as_double) <= F.lit(2147483647.0))
     return F.when(integral, as_double.cast("long").cast("int"))
 

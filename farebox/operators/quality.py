@@ -102,15 +102,15 @@ def fact_checks(fact: DataFrame, relation: str = "fact_daily_routes",
         count_rows().alias("n"),
         F.count_if(F.col("trip_date").isNull()).alias("null_dates"))
     totals = per_key.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum("null_dates"), F.lit(0)).alias("null_dates"),
-        F.count_if(F.col("n") > 1).alias("dup_keys"))
-    parts = [
-        totals.select(*_report_row(relation, "not_empty", "", F.when(F.col("rows") == 0, 1).otherwise(0))),
-        totals.select(*_report_row(relation, "no_null_trip_date", "trip_date", F.col("null_dates"))),
-        totals.select(*_report_row(relation, "no_duplicates", ",".join(duplicate_key), F.col("dup_keys"))),
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        F.when(F.coalesce(F.sum("n"), F.lit(0)) == 0, 1).otherwise(0).cast("long").alias("f0"),
+        F.coalesce(F.sum("null_dates"), F.lit(0)).cast("long").alias("f1"),
+        F.count_if(F.col("n") > 1).cast("long").alias("f2"))
+    key = ",".join(duplicate_key)
+    return totals.selectExpr(
+        f"stack(3, 'not_empty', '', f0, 'no_null_trip_date', 'trip_date', f1, "
+        f"'no_duplicates', '{key}', f2) as (check_name, column_name, failures)"
+    ).select(F.lit(relation).alias("relation"), "check_name", "column_name", "failures",
+             (F.col("failures") == 0).alias("passed"))
 
 
 def raise_on_failure(report: DataFrame, what: str = "quality checks") -> list:

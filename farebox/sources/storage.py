@@ -1,0 +1,149 @@
+"""Insert-only Parquet tables whose loads become visible all at once.
+
+A table is a folder of batch folders.  A load writes its rows into a hidden
+staging folder (names starting with ``_`` are invisible to Spark readers),
+then renames that folder into place; the rename is the commit, so readers
+see either the whole batch or none of it.  A full refresh starts a new
+generation: readers only read the newest generation, so the old rows
+disappear in the same single rename that publishes the first new batch,
+and nothing is ever deleted.
+
+Only one writer may load a table at a time; :meth:`BatchTable.writer_lock`
+takes an exclusive lock file created atomically.
+"""
+
+from __future__ import annotations
+
+import contextlib
+import re
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_BATCH = re.compile(r"^g(\d{6})-b(\d{9})-[0-9a-f]{12}$")
+
+
+class TableLockedError(RuntimeError):
+    """Another writer holds the table's lock."""
+
+
+class BatchTable:
+    """An insert-only table of published batches under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._Path(self.path).getFileSystem(conf)
+
+    # listing -------------------------------------------------------------
+    def _batches(self) -> list[tuple[int, int, str]]:
+        root = self._Path(self.path)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for status in self._fs.listStatus(root):
+            name = status.getPath().getName()
+            m = _BATCH.match(name)
+            if status.isDirectory() and m:
+                out.append((int(m.group(1)), int(m.group(2)), status.getPath().toString()))
+        return sorted(out)
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._Path(self.path))
+
+    def generation(self) -> int:
+        batches = self._batches()
+        marker = self._generation_markers()
+        return max([b[0] for b in batches] + marker + [0])
+
+    def _generation_markers(self) -> list[int]:
+        root = self._Path(self.path)
+        if not self._fs.exists(root):
+            return []
+        out = []
+        for status in self._fs.listStatus(root):
+            m = re.match(r"^generation-(\d{6})$", status.getPath().getName())
+            if m:
+                out.append(int(m.group(1)))
+        return out
+
+    def current_paths(self) -> list[str]:
+        gen = self.generation()
+        return [p for g, _, p in self._batches() if g == gen]
+
+    # reading -------------------------------------------------------------
+    def read(self) -> DataFrame:
+        """The rows of every published batch of the newest generation."""
+        paths = self.current_paths()
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # writing -------------------------------------------------------------
+    def create(self, replace: bool = False) -> None:
+        """Create the table empty; with ``replace``, start a new empty generation."""
+        if not self.exists():
+            self._fs.mkdirs(self._Path(self.path))
+            self._fs.mkdirs(self._Path(f"{self.path}/generation-000001"))
+            return
+        if replace:
+            self._fs.mkdirs(self._Path(f"{self.path}/generation-{self.generation() + 1:06d}"))
+
+    def stage(self, df: DataFrame) -> str:
+        """Write ``df`` into a hidden staging folder of this table; returns its path."""
+        if not self.exists():
+            self.create()
+        staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(staging)
+        return staging
+
+    def read_staged(self, staging: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(staging)
+
+    def publish(self, staging: str) -> str:
+        """Make a staged batch visible with one rename; returns the batch path."""
+        gen = self.generation()
+        seq = max([b[1] for b in self._batches() if b[0] == gen] + [0]) + 1
+        token = staging.rsplit("-", 1)[-1]
+        final = f"{self.path}/g{gen:06d}-b{seq:09d}-{token}"
+        if not self._fs.rename(self._Path(staging), self._Path(final)):
+            raise RuntimeError(f"could not publish batch {staging} as {final}")
+        return final
+
+    def discard(self, staging: str) -> None:
+        """Remove a staging folder this writer created and decided not to publish."""
+        if "/_staging-" in staging and staging.startswith(self.path + "/"):
+            self._fs.delete(self._Path(staging), True)
+
+    def append(self, df: DataFrame, on_staged=None) -> str:
+        """Write ``df`` as one batch and publish it atomically; returns its path.
+
+        ``on_staged`` is called with the staging path after the rows are
+        written and before they are published (a hook for progress reports).
+        """
+        staging = self.stage(df)
+        if on_staged is not None:
+            on_staged(staging)
+        return self.publish(staging)
+
+    @contextlib.contextmanager
+    def writer_lock(self, owner: str = "load"):
+        """Hold the table's exclusive writer lock for the duration of a load."""
+        if not self.exists():
+            self.create()
+        lock = self._Path(f"{self.path}/_writer.lock")
+        if not self._fs.createNewFile(lock):
+            raise TableLockedError(f"{self.path} is being loaded by another writer")
+        out = self._fs.create(lock, True)
+        out.writeBytes(f"{owner} {time.time():.0f}\n")
+        out.close()
+        try:
+            yield
+        finally:
+            self._fs.delete(lock, False)
