@@ -1,0 +1,20 @@
+"""Export of the raw trip table into a relational database."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farebox.schema import RAW_TABLE_SCHEMA
+from farebox.sources import jdbc
+from farebox.sources.tables import read_table
+
+
+def jdbc_trip_export(spark: SparkSession, tables_dir: str,
+                     batch_size: int = jdbc.DEFAULT_BATCH_SIZE, writers: int = 8) -> DataFrame:
+    """Append the raw trip table into a private in-process database in batches; read it back."""
+    url = jdbc.private_database_url()
+    raw = read_table(spark, tables_dir, "trip_records")
+    jdbc.jdbc_append(raw, url, "raw_trips", batch_size=batch_size, writers=writers,
+                     driver=jdbc.DERBY_DRIVER, exact_doubles=True)
+    return jdbc.jdbc_read(spark, url, "raw_trips", RAW_TABLE_SCHEMA, driver=jdbc.DERBY_DRIVER,
+                          exact_doubles=True)

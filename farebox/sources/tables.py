@@ -20,3 +20,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """A named catalog table or view."""
     return spark.table(name)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """An input table read as a stream of arriving Parquet files.
+
+    A table stored as a folder streams that folder; a single-file table
+    streams the files of ``tables_dir`` that carry its name.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
