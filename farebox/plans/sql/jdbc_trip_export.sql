@@ -1,0 +1,2 @@
+-- The database copy read back equals the raw table.
+SELECT * FROM trip_records
