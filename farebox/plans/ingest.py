@@ -137,3 +137,32 @@ GROUP BY load_month
 def post_load_transform(spark: SparkSession, tables_dir: str, sql: str = POST_LOAD_SQL) -> DataFrame:
     """Run user SQL over the freshly loaded raw table; ``{raw_trips}`` names it."""
     return sinks.post_load_sql(spark, sql, raw_trips=read_table(spark, tables_dir, "trip_records"))
+
+
+def ingest_landed_files(spark: SparkSession, landing_dir: str, table_path: str,
+                        first: str = "2021-01", last: str = "2021-03",
+                        strict: bool = True, post_load_sql: str | None = None) -> dict[str, int]:
+    """Load ``output_YYYY-MM.csv.gz`` files of a month range into the raw table.
+
+    Every file must exist (checked before anything is written).  Only the
+    loaded months' partitions are replaced.  With ``post_load_sql`` the hook
+    runs over the loaded table afterwards (``{raw_trips}`` names it).
+    Returns rows written per month, counted during the write.
+    """
+    from farebox.sources import csv_files
+
+    months = csv_files.months_between(first, last)
+    for m in months:
+        csv_files.read_header(spark, csv_files.month_file(landing_dir, m))
+    rows = csv_files.monthly_backfill(spark, landing_dir, months, strict).select(*RAW_TABLE_COLUMNS)
+    obs = Observation("rows_loaded")
+    rows = rows.observe(obs, *[F.count_if(F.col("load_month") == m).alias(m) for m in months])
+    sinks.replace_partitions(rows, table_path, "load_month")
+    counts = {m: int(obs.get[m]) for m in months}
+    for m, n in counts.items():
+        log.info("loaded %d rows for %s into %s", n, m, table_path)
+    if post_load_sql:
+        # Run the hook to completion without bringing its result to the driver.
+        hook = sinks.post_load_sql(spark, post_load_sql, raw_trips=read_raw_table(spark, table_path))
+        hook.write.format("noop").mode("overwrite").save()
+    return counts
