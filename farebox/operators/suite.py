@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import count_rows
@@ -23,14 +23,16 @@ def _rows(failures, relation: str, check: str, column: str, rule_id=None):
 
 
 def declared_tests(raw: DataFrame, stg: DataFrame, fact: DataFrame,
-                   include_unique: bool = True) -> DataFrame:
+                   include_unique: bool = True,
+                   relations: tuple[str, ...] = ("raw_trips", "stg_trips", "fact_trips")) -> DataFrame:
     """The 17 declared not-null tests (and the unique trip_id test) as a report.
 
     Null counts of each relation come from one aggregation over it.
+    ``relations`` limits the not-null tests to some of the layers.
     """
-    relations = {"raw_trips": raw, "stg_trips": stg, "fact_trips": fact}
+    frames = {"raw_trips": raw, "stg_trips": stg, "fact_trips": fact}
     parts = []
-    for name, df in relations.items():
+    for name, df in ((n, frames[n]) for n in relations):
         cols = [c for rel, c in DECLARED_NOT_NULL if rel == name]
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
         parts += [counts.select(*_rows(F.col(c), name, "not_null", c)) for c in cols]
@@ -39,6 +41,39 @@ def declared_tests(raw: DataFrame, stg: DataFrame, fact: DataFrame,
     return union_reports(parts)
 
 
+# Raw column behind each staged or trip-fact column (the layers only rename).
+_RAW_SOURCE = {
+    "vendor_id": "vendorid", "pickup_datetime": "tpep_pickup_datetime",
+    "dropoff_datetime": "tpep_dropoff_datetime", "pickup_location_id": "pulocationid",
+    "dropoff_location_id": "dolocationid",
+}
+
+
+def declared_null_tests_from_raw(raw: DataFrame, relations=("raw_trips", "stg_trips", "fact_trips"),
+                                 fact_trip_id: Column | None = None) -> DataFrame:
+    """The declared not-null tests of the layers derived from ``raw``, in one scan.
+
+    Staging and the trip fact rename raw columns without changing a value,
+    so their null counts are counts over raw columns; one aggregation over
+    the raw table serves every layer instead of one scan per layer.
+    ``fact_trip_id`` is the trip id expression over raw columns.
+    """
+    tests = [(rel, col) for rel, col in DECLARED_NOT_NULL if rel in relations]
+    exprs = []
+    for i, (rel, col) in enumerate(tests):
+        if rel == "fact_trips" and col == "trip_id":
+            src = fact_trip_id
+        else:
+            src = F.col(col if rel == "raw_trips" else _RAW_SOURCE.get(col, col))
+        exprs.append(F.count_if(src.isNull()).alias(f"n{i}"))
+    counts = raw.agg(*exprs)
+    entries = ", ".join(f"'{rel}', '{col}', n{i}" for i, (rel, col) in enumerate(tests))
+    return counts.selectExpr(f"stack({len(tests)}, {entries}) as (relation, column_name, failures)") \
+        .select("relation", F.lit("not_null").alias("check_name"), "column_name",
+                F.col("failures").cast("long").alias("failures"),
+                (F.col("failures") == 0).alias("passed"))
+
+
 def unique_report(fact: DataFrame, col: str = "trip_id", relation: str = "fact_trips") -> DataFrame:
     """dbt ``unique``: distinct non-null values of ``col`` held by more than one row."""
     repeated = duplicate_keys(fact.where(F.col(col).isNotNull()), [col]).agg(count_rows().alias("n"))

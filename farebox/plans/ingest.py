@@ -36,13 +36,15 @@ def parse_month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def loadable_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == "ok").select(*RAW_TABLE_COLUMNS)
+    """Typed raw rows of the lines that load."""
+    return landing.rows_where(parsed, F.col("status") == "ok", *RAW_TABLE_COLUMNS)
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") != "ok").select(
-        "line_id", "file_name", "line_number", F.col("status").alias("reason"), "bad_column",
-        "line", "load_month")
+    """Lines that do not load, with file, line number and reason."""
+    return landing.rows_where(
+        parsed, F.col("status") != "ok", "line_id", "file_name", "line_number",
+        F.col("status").alias("reason"), "bad_column", "line", "load_month")
 
 
 def ingest_months(lines: DataFrame, table_path: str, months: Sequence[str] = LOAD_MONTHS,

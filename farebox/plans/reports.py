@@ -143,8 +143,9 @@ def daily_fact_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame
 def not_null_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts of the 17 declared not-null columns of raw, staging and trip fact."""
     raw = _raw(spark, tables_dir)
-    stg = staging.stage_trips(raw)
-    return suite.declared_tests(raw, stg, trips.trip_fact_from_staged(stg), include_unique=False)
+    raw_trip_id = trip_id("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                          "pulocationid", "dolocationid")
+    return suite.declared_null_tests_from_raw(raw, fact_trip_id=raw_trip_id)
 
 
 def unique_trip_id_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators.staging import stage_trips
-from farebox.operators.suite import declared_tests
+from farebox.operators.suite import declared_null_tests_from_raw, declared_tests
 from farebox.operators.trips import trip_fact_from_staged
 from farebox.session import scratch_path
 from farebox.sources import sinks
@@ -26,7 +26,11 @@ def rebuild_trip_fact(spark: SparkSession, raw: DataFrame, fact_path: str,
     stg = sinks.materialize_view(spark, stage_trips(raw), view_name)
     sinks.materialize_table(trip_fact_from_staged(stg), fact_path)
     stored = spark.read.parquet(fact_path)
-    return declared_tests(raw, stg, stored)
+    # Raw and staging counts share one scan of the raw table; the fact's
+    # tests read the table just written.
+    layers = declared_null_tests_from_raw(raw, ("raw_trips", "stg_trips"))
+    fact_tests = declared_tests(raw, stg, stored, relations=("fact_trips",))
+    return layers.unionByName(fact_tests)
 
 
 def trip_fact_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,20 +63,40 @@ def header_fields(lines: DataFrame) -> DataFrame:
         name.alias("column_name"), (same > 1).alias("collides"))
 
 
+def spread_for_parsing(lines: DataFrame) -> DataFrame:
+    """Spread lines over every core when the source has fewer splits than cores.
+
+    Parsing is CPU-bound; a source of one large file (one split) would
+    otherwise parse on a single core.  A large input already has many
+    splits and is left as it is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def split_fields(line: Column) -> Column:
     """Fields of a data line: comma separated, double-quote quoting."""
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)) \
         .otherwise(F.split(line, _QUOTE_AWARE_COMMA, -1))
 
 
-def _typed(col_name: str, text: Column, as_double: Column) -> Column:
+def _type_group(col_name: str) -> str:
     if col_name in RAW_INT_COLUMNS:
-        return parse_integer(text, as_double)
+        return "int"
     if col_name in RAW_TIMESTAMP_COLUMNS:
-        return parse_timestamp(text)
+        return "timestamp"
     if col_name in RAW_STRING_COLUMNS:
-        return text
-    return as_double
+        return "string"
+    return "double"
+
+
+_PARSERS = {
+    "int": lambda x: parse_integer(x),
+    "double": lambda x: parse_double(x),
+    "timestamp": lambda x: parse_timestamp(x),
+}
 
 
 def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMNS,
@@ -89,38 +109,47 @@ def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMN
     and does not convert; ``bad_column`` is the first such column in the
     file's header order.
 
-    The work is laid out as successive projections (split and clean, pick,
-    convert) so that each intermediate value is computed once per line and
-    the generated code stays small.
+    Fields are cleaned, picked and converted by array-wide lambdas (one per
+    step and type), so the generated code stays the same small size however
+    many columns a file has, and every value is computed once per line.
     """
+    columns = list(columns)
     headers = file_headers(lines) if headers is None else headers
-    positions = [F.array_position("names", F.lit(c)).cast("int").alias(f"__pos_{c}") for c in columns]
-    hdr = headers.where("is_csv").select("file_name", "names", F.size("raw_names").alias("__width"),
-                                         *positions)
-    data = lines.where(F.col("line_number") > 1)
+    hdr = headers.where("is_csv").select(
+        "file_name", "names", F.size("raw_names").alias("__width"),
+        F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in columns]).alias("__pos"))
+    data = spread_for_parsing(lines.where(F.col("line_number") > 1))
     base = ["line_id", "file_name", "line_number", "line", "names"]
-    pos_cols = [f"__pos_{c}" for c in columns]
 
     joined = data.join(broadcast_if_small(hdr), "file_name", "inner")
     # One lambda cleans every field of the line (unquote, then null tokens).
-    clean = F.transform(split_fields(F.col("line")), lambda v: null_if_token(unquote(v)))
-    split = joined.select(*base, *pos_cols, "__width", clean.alias("__fields"))
+    clean = F.transform(F.transform(split_fields(F.col("line")), unquote), null_if_token)
+    split = joined.select(*base, "__pos", "__width", clean.alias("__fields"))
+    # The text of each wanted column, in ``columns`` order (null when absent).
     picked = split.select(
-        *base, *pos_cols, (F.size("__fields") == F.col("__width")).alias("__width_ok"),
-        *[F.when(F.col(f"__pos_{c}") > 0, F.try_element_at("__fields", F.col(f"__pos_{c}")))
-          .alias(f"__txt_{c}") for c in columns])
-    numeric = [c for c in columns if c not in RAW_TIMESTAMP_COLUMNS and c not in RAW_STRING_COLUMNS]
-    doubles = picked.select(
-        *base, *pos_cols, "__width_ok", *[f"__txt_{c}" for c in columns],
-        *[parse_double(F.col(f"__txt_{c}")).alias(f"__dbl_{c}") for c in numeric])
-    typed = doubles.select(
-        *base, *pos_cols, "__width_ok", *[f"__txt_{c}" for c in columns],
-        *[_typed(c, F.col(f"__txt_{c}"), F.col(f"__dbl_{c}") if c in numeric else None).alias(c)
-          for c in columns])
-    fail_positions = [F.when(F.col(f"__txt_{c}").isNotNull() & F.col(c).isNull(), F.col(f"__pos_{c}"))
-                      for c in columns]
-    first_bad = F.least(*fail_positions) if len(fail_positions) > 1 else fail_positions[0]
-    flagged = typed.select(*base, "__width_ok", first_bad.alias("__bad_pos"), *columns)
+        *base, "__pos", (F.size("__fields") == F.col("__width")).alias("__width_ok"),
+        F.array(*[F.when(F.col("__pos")[i] > 0, F.try_element_at("__fields", F.col("__pos")[i]))
+                  for i in range(len(columns))]).alias("__txt"))
+    groups: dict[str, list[int]] = {}
+    for i, c in enumerate(columns):
+        groups.setdefault(_type_group(c), []).append(i)
+    converted = [
+        F.transform(F.array(*[F.col("__txt")[i] for i in idx]), _PARSERS[g]).alias(f"__{g}")
+        for g, idx in groups.items() if g != "string"]
+    typed = picked.select(*base, "__pos", "__width_ok", "__txt", *converted)
+
+    values = []
+    for g, idx in groups.items():
+        for k, i in enumerate(idx):
+            v = F.col("__txt")[i] if g == "string" else F.col(f"__{g}")[k]
+            values.append((i, v.alias(columns[i])))
+    values = [v for _, v in sorted(values, key=lambda t: t[0])]
+    fail_positions = [F.when(F.col("__txt")[i].isNotNull() & F.col(f"__{g}")[k].isNull(),
+                             F.col("__pos")[i])
+                      for g, idx in groups.items() if g != "string" for k, i in enumerate(idx)]
+    first_bad = F.least(*fail_positions) if len(fail_positions) > 1 else (
+        fail_positions[0] if fail_positions else F.lit(None).cast("int"))
+    flagged = typed.select(*base, "__width_ok", first_bad.alias("__bad_pos"), *values)
     status = (F.when(~F.col("__width_ok"), "field_count")
               .when(F.col("__bad_pos").isNotNull(), "bad_value")
               .otherwise("ok"))
@@ -130,18 +159,29 @@ def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMN
                           status.alias("status"), bad_column.alias("bad_column"), *columns)
 
 
+def rows_where(parsed: DataFrame, condition: Column, *cols: Column | str) -> DataFrame:
+    """``cols`` of the parsed lines meeting ``condition``.
+
+    Expressed as a generator (each line yields zero or one row) rather than
+    a filter: Catalyst would push a filter on the parse status down through
+    the parsing projections, evaluating the whole parse again inside the
+    condition; a generator keeps the parse computed once per line.
+    """
+    packed = F.filter(F.array(F.struct(*cols)), lambda _: condition)
+    return parsed.select(F.inline(packed))
+
+
 def parse_landing_csv(lines: DataFrame) -> DataFrame:
     """Typed trip rows, one per loadable data line of every trip-CSV file."""
     parsed = parse_data_lines(lines, KNOWN_RAW_COLUMNS)
-    return parsed.where(F.col("status") == "ok").select(
-        "file_name", "line_number", *KNOWN_RAW_COLUMNS)
+    return rows_where(parsed, F.col("status") == "ok", "file_name", "line_number", *KNOWN_RAW_COLUMNS)
 
 
 def landing_bad_lines(lines: DataFrame) -> DataFrame:
     """Data lines of trip-CSV files that cannot be loaded, with the reason."""
     parsed = parse_data_lines(lines, KNOWN_RAW_COLUMNS)
-    return parsed.where(F.col("status") != "ok").select(
-        "line_id", "file_name", "line_number", F.col("status").alias("reason"), "bad_column", "line")
+    return rows_where(parsed, F.col("status") != "ok", "line_id", "file_name", "line_number",
+                      F.col("status").alias("reason"), "bad_column", "line")
 
 
 def not_csv_files(lines: DataFrame) -> DataFrame:
