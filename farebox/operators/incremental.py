@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import count_rows, sum_or_zero
@@ -32,9 +32,19 @@ def mark_value(fact: DataFrame, col: str = "trip_date") -> dt.date:
     return high_water_mark(fact, col).first()["mark"]
 
 
-def incremental_filter(df: DataFrame, mark: dt.date, col: str = "trip_date") -> DataFrame:
-    """Rows dated on or after the mark."""
-    return df.where(F.col(col) >= F.lit(mark))
+def mark_column(fact: DataFrame, col: str = "trip_date"):
+    """The high-water mark as an uncorrelated scalar subquery, for lazy plans and views.
+
+    Prefer :func:`mark_value` in batch jobs: a collected literal reaches the
+    Parquet scan as a pushed filter, a subquery does not.
+    """
+    return high_water_mark(fact, col).scalar()
+
+
+def incremental_filter(df: DataFrame, mark, col: str = "trip_date") -> DataFrame:
+    """Rows dated on or after the mark (a date, or a column such as :func:`mark_column`)."""
+    bound = mark if isinstance(mark, Column) else F.lit(mark)
+    return df.where(F.col(col) >= bound)
 
 
 def stored_keys_since(fact: DataFrame, mark: dt.date) -> DataFrame:

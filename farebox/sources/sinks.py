@@ -64,21 +64,48 @@ def materialize_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Declared columns of the daily route fact: the key and zero-defaulted measures.
+FACT_DAILY_ROUTES_DDL = """
+    trip_date DATE NOT NULL,
+    vendor_id INT,
+    pickup_location_id INT,
+    dropoff_location_id INT,
+    payment_type INT,
+    trip_count BIGINT NOT NULL DEFAULT 0,
+    total_passengers BIGINT NOT NULL DEFAULT 0,
+    total_distance DOUBLE NOT NULL DEFAULT 0.0,
+    total_fare DOUBLE NOT NULL DEFAULT 0.0,
+    total_tips DOUBLE NOT NULL DEFAULT 0.0,
+    total_revenue DOUBLE NOT NULL DEFAULT 0.0
+"""
+
+
 def create_typed_table(spark: SparkSession, name: str, ddl_columns: str, replace: bool = True,
-                       schema: str | None = None) -> None:
-    """``DROP``/``CREATE TABLE ... USING parquet`` with declared types and defaults in a catalog."""
+                       schema: str | None = None, location: str | None = None) -> None:
+    """``DROP``/``CREATE TABLE ... USING parquet`` with declared types and defaults in a catalog.
+
+    Parquet tables accept ``NOT NULL`` but do not enforce it; validate
+    batches before inserting (see ``quality.enforce_constraints``).
+    """
     if schema:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         name = f"{schema}.{name}"
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl_columns}) USING parquet{where}")
 
 
 def insert_select(spark: SparkSession, df: DataFrame, name: str) -> None:
-    """Insert a query result into a catalog table by column name, casting to its types."""
-    target = spark.table(name).schema
-    align_to_schema(df, target).write.insertInto(name)
+    """Insert a query result into a catalog table by column name, casting to its types.
+
+    Columns the result lacks take the table's declared defaults.
+    """
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    view = f"__insert_{abs(hash(name))}"
+    df.createOrReplaceTempView(view)
+    spark.sql(f"INSERT INTO {name} ({cols}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
 
 
 def post_load_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
