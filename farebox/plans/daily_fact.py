@@ -90,8 +90,11 @@ def load_daily_fact(raw: DataFrame, fact: BatchTable, grain: str = "route",
                                         "daily fact checks")
 
 
-def _seeded_fact(spark: SparkSession, tables_dir: str) -> BatchTable:
-    """A writable copy of the stored fact to load into."""
+def seeded_copy(spark: SparkSession, tables_dir: str) -> BatchTable:
+    """A new fact table under the checkpoint root holding the stored fact's rows.
+
+    The input folder is read-only; jobs load into this copy.
+    """
     fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
     fact.create()
     fact.append(read_table(spark, tables_dir, "route_day_facts"))
@@ -106,14 +109,14 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_route_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental route-grain load into the stored fact; the whole fact afterwards."""
-    fact = _seeded_fact(spark, tables_dir)
+    fact = seeded_copy(spark, tables_dir)
     load_daily_fact(_raw(spark, tables_dir), fact, "route")
     return fact.read()
 
 
 def daily_fact_first_group_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental load as originally coded (first group per route-day); the fact afterwards."""
-    fact = _seeded_fact(spark, tables_dir)
+    fact = seeded_copy(spark, tables_dir)
     load_daily_fact(_raw(spark, tables_dir), fact, "first_group")
     return fact.read()
 

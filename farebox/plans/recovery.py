@@ -26,7 +26,7 @@ def _stop(_staging: str) -> None:
 
 def daily_fact_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stop a daily route fact load mid-write, rerun it to completion, run it once more."""
-    fact = daily_fact._seeded_fact(spark, tables_dir)
+    fact = daily_fact.seeded_copy(spark, tables_dir)
     raw = read_table(spark, tables_dir, "trip_records")
     try:
         daily_fact.load_daily_fact(raw, fact, "route", on_staged=_stop)

@@ -10,20 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators.staging import stage_trips
 from farebox.operators.suite import declared_null_tests_from_raw, declared_tests
 from farebox.operators.trips import trip_fact_from_staged
 from farebox.session import scratch_path
 from farebox.sources import sinks
-from farebox.sources.tables import read_table
+from farebox.sources.tables import table_path
 
 STAGING_VIEW = "stg_trips"
 
 
-def rebuild_trip_fact(spark: SparkSession, raw: DataFrame, fact_path: str,
+def staging_view_sql(raw_path: str) -> str:
+    """The staging view over a raw Parquet table: 11 columns, five renamed."""
+    return f"""
+        SELECT vendorid AS vendor_id, tpep_pickup_datetime AS pickup_datetime,
+               tpep_dropoff_datetime AS dropoff_datetime, pulocationid AS pickup_location_id,
+               dolocationid AS dropoff_location_id, passenger_count, trip_distance, fare_amount,
+               tip_amount, total_amount, payment_type
+        FROM parquet.`{raw_path}`"""
+
+
+def rebuild_trip_fact(spark: SparkSession, raw_path: str, fact_path: str,
                       view_name: str = STAGING_VIEW) -> DataFrame:
-    """Replace the staging view and the trip fact table; return the 18-test report."""
-    stg = sinks.materialize_view(spark, stage_trips(raw), view_name)
+    """Replace the staging view and the trip fact table; return the 18-test report.
+
+    The view is SQL over the raw table's folder, so rows appended to the raw
+    table later show through it.  The fact is rewritten in full.
+    """
+    raw = spark.read.parquet(raw_path)
+    stg = sinks.materialize_view(spark, staging_view_sql(raw_path), view_name)
     sinks.materialize_table(trip_fact_from_staged(stg), fact_path)
     stored = spark.read.parquet(fact_path)
     # Raw and staging counts share one scan of the raw table; the fact's
@@ -35,5 +49,5 @@ def rebuild_trip_fact(spark: SparkSession, raw: DataFrame, fact_path: str,
 
 def trip_fact_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild staging and the trip fact from the raw table, then test all three layers."""
-    raw = read_table(spark, tables_dir, "trip_records")
-    return rebuild_trip_fact(spark, raw, scratch_path(spark, "fact_trips"))
+    return rebuild_trip_fact(spark, table_path(tables_dir, "trip_records"),
+                             scratch_path(spark, "fact_trips"))

@@ -8,11 +8,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
-# coalesces shuffle partitions at run time; skew-join splitting protects the
-# route aggregations from a hot pickup zone.
+# coalesces shuffle partitions at run time toward the advisory size, and
+# splits skewed join partitions (a hot pickup zone, a huge landed file).  On a
+# large cluster set spark.sql.shuffle.partitions high (for example a few
+# thousand) and let coalescing size the partitions; streaming state keeps the
+# partition count of its first run.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",

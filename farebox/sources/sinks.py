@@ -53,9 +53,18 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
      .partitionBy(partition_by).parquet(path))
 
 
-def materialize_view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Create or replace a session view; later changes to its sources show through."""
-    df.createOrReplaceTempView(name)
+def materialize_view(spark: SparkSession, query: DataFrame | str, name: str) -> DataFrame:
+    """Create or replace a session view named ``name``.
+
+    Given SQL text, the view is re-resolved on every use, so rows later
+    appended to the Parquet folders it reads (``parquet.`path` ``) show
+    through.  Given a DataFrame, the view keeps the file listing the
+    DataFrame was created with.
+    """
+    if isinstance(query, str):
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {query}")
+    else:
+        query.createOrReplaceTempView(name)
     return spark.table(name)
 
 

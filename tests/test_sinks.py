@@ -50,3 +50,16 @@ def test_lazy_mark_matches_collected_mark(spark):
     lazy = incremental.incremental_filter(trips, incremental.mark_column(fact)).count()
     eager = incremental.incremental_filter(trips, incremental.mark_value(fact)).count()
     assert lazy == eager == 3
+
+
+def test_sql_view_sees_later_appends(spark, tmp_path):
+    from farebox.plans.trip_fact import staging_view_sql
+    from farebox.schema import RAW_TABLE_SCHEMA
+    path = str(tmp_path / "raw")
+    row = tuple([1] + [None] * (len(RAW_TABLE_SCHEMA.fields) - 2) + ["2021-01"])
+    spark.createDataFrame([row], RAW_TABLE_SCHEMA).write.parquet(path)
+    view = sinks.materialize_view(spark, staging_view_sql(path), "stg_trips_test")
+    assert view.count() == 1
+    spark.createDataFrame([row, row], RAW_TABLE_SCHEMA).write.mode("append").parquet(path)
+    assert spark.table("stg_trips_test").count() == 3
+    assert spark.table("stg_trips_test").columns[0] == "vendor_id"
