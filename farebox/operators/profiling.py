@@ -122,3 +122,47 @@ def fact_reconciliation(stored: DataFrame, fresh: DataFrame, tolerance: float =
               .otherwise("differs"))
     return joined.select(*ROUTE_KEY, "stored_trips", "fresh_trips", "stored_revenue",
                          "fresh_revenue", status.alias("status"))
+
+
+def trip_duration_anomalies(raw: DataFrame, max_hours: int = 24) -> DataFrame:
+    """Trips whose dropoff precedes pickup, or that last longer than ``max_hours``.
+
+    One row per load month, vendor and anomaly (nulls in vendor form a group),
+    with trips and the sum of their total (nulls ignored, 0 if none).
+    """
+    seconds = (F.unix_timestamp(F.col("tpep_dropoff_datetime").cast("timestamp"))
+               - F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp")))
+    anomaly = (F.when(F.col("tpep_dropoff_datetime") < F.col("tpep_pickup_datetime"), "dropoff_before_pickup")
+               .when(seconds > max_hours * 3600, "longer_than_a_day"))
+    return (raw.select("load_month", F.col("vendorid").alias("vendor_id"), "total_amount",
+                       anomaly.alias("anomaly"))
+            .where(F.col("anomaly").isNotNull())
+            .groupBy("load_month", "vendor_id", "anomaly")
+            .agg(count_rows().alias("trips"), sum_or_zero("total_amount").alias("total_revenue")))
+
+
+def flag_value_variants(raw: DataFrame) -> DataFrame:
+    """Every spelling of the store-and-forward flag per load month, with its clean value.
+
+    ``clean_flag`` is the spelling with outer white space (no-break spaces
+    included) removed and uppercased when that gives Y or N, else null.
+    Null flags form their own row.
+    """
+    clean = F.upper(F.regexp_replace("store_and_fwd_flag", r"^[\s\u00a0]+|[\s\u00a0]+$", ""))
+    return (raw.groupBy("load_month", "store_and_fwd_flag").agg(count_rows().alias("trips"))
+            .select("load_month", "store_and_fwd_flag",
+                    F.when(clean.isin("Y", "N"), clean).alias("clean_flag"), "trips"))
+
+
+def pickup_zone_share(valid: DataFrame) -> DataFrame:
+    """Valid trips per pickup month and zone, and the zone's share of the month's trips.
+
+    Shows how concentrated pickups are (one zone can hold a large share),
+    which sizes skew handling for joins and aggregations keyed by zone.
+    """
+    per_zone = (valid.withColumn("trip_month", month_label("trip_date"))
+                .groupBy("trip_month", "pickup_location_id").agg(count_rows().alias("trips")))
+    per_month = per_zone.groupBy("trip_month").agg(F.sum("trips").alias("month_trips"))
+    return (per_zone.join(per_month, "trip_month")
+            .select("trip_month", "pickup_location_id", "trips",
+                    (F.col("trips") / F.col("month_trips")).alias("share")))

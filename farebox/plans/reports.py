@@ -257,3 +257,18 @@ def fact_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     else:
         valid = valid.where(F.col("trip_date").between(F.lit(lo), F.lit(hi)))
     return profiling.fact_reconciliation(stored, rollups.daily_route_rollup(valid))
+
+
+def trip_duration_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips ending before they start or lasting over a day, per load month and vendor."""
+    return profiling.trip_duration_anomalies(_raw(spark, tables_dir))
+
+
+def flag_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of the store-and-forward flag per load month, with the clean value."""
+    return profiling.flag_value_variants(_raw(spark, tables_dir))
+
+
+def pickup_zone_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pickup zone's share of the month's valid trips."""
+    return profiling.pickup_zone_share(_valid(spark, tables_dir))
