@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farebox.functions.keys import trip_id
 from farebox.operators.staging import stage_trips

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from farebox.functions.values import (null_if_token, parse_double, parse_integer,
                                       parse_timestamp, unquote)
 from farebox.operators.joins import broadcast_if_small
-from farebox.schema import (KNOWN_RAW_COLUMNS, RAW_COLUMNS, RAW_INT_COLUMNS,
-                            RAW_STRING_COLUMNS, RAW_TIMESTAMP_COLUMNS)
+from farebox.schema import (KNOWN_RAW_COLUMNS, RAW_INT_COLUMNS, RAW_STRING_COLUMNS,
+                            RAW_TIMESTAMP_COLUMNS)
 
 # Splits on commas outside double quotes.
 _QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'

@@ -25,7 +25,7 @@ from farebox.operators.trips import trip_fact
 from farebox.plans import daily_fact
 from farebox.schema import DECLARED_NOT_NULL, MEASURE_COLUMNS, ROUTE_KEY, TRIP_ROLLUP_KEY
 from farebox.session import scratch_path
-from farebox.sources.tables import table_stream
+from farebox.sources.tables import is_directory, table_stream
 from farebox.streaming.publish import latest_per_key, run_until_caught_up, write_batch_partition
 
 
@@ -133,18 +133,22 @@ def start_quality_counts(raw_stream: DataFrame, null_path: str, repeated_path: s
 
 def read_quality_counts(spark: SparkSession, null_path: str, repeated_path: str) -> DataFrame:
     """The 18-row report from the published counts."""
-    latest = spark.read.parquet(null_path)
-    latest = latest.where(F.col("batch_id") == latest.agg(F.max("batch_id")).first()[0]) \
-        if latest.take(1) else None
+    latest = None
+    if is_directory(spark, null_path):
+        published = spark.read.parquet(null_path)
+        newest = published.agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            latest = published.where(F.col("batch_id") == newest)
     parts = []
     for rel, col in DECLARED_NOT_NULL:
         failures = (F.col(f"`{rel}.{col}`") if latest is not None else F.lit(0)).cast("long")
         src = latest if latest is not None else spark.range(1)
         parts.append(src.select(F.lit(rel).alias("relation"), F.lit("not_null").alias("check_name"),
                                 F.lit(col).alias("column_name"), failures.alias("failures")))
-    try:
-        repeated = spark.read.parquet(repeated_path).agg(F.countDistinct("trip_id").alias("failures"))
-    except Exception:  # no repeated id was ever published
+    if is_directory(spark, repeated_path):
+        repeated = (spark.read.schema("trip_id string, batch_id bigint").parquet(repeated_path)
+                    .agg(F.countDistinct("trip_id").alias("failures")))
+    else:  # no micro-batch has run yet
         repeated = spark.range(1).select(F.lit(0).cast("long").alias("failures"))
     parts.append(repeated.select(F.lit("fact_trips").alias("relation"), F.lit("unique").alias("check_name"),
                                  F.lit("trip_id").alias("column_name"),
