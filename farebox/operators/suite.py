@@ -80,16 +80,21 @@ def unique_report(fact: DataFrame, col: str = "trip_id", relation: str = "fact_t
     return repeated.select(*_rows(F.col("n"), relation, "unique", col))
 
 
-def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame]) -> DataFrame:
+def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame],
+              frames: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Evaluate declared tests against named relations; one report row per rule.
 
     ``rules`` are small metadata rows with rule_id, relation, column_names and
-    test (not_null, unique, not_empty or no_duplicates).  Every null count and
-    the row count of a relation come from one aggregation over it; unique and
-    no_duplicates tests each add one grouped aggregation.  An unknown
-    relation, column or test raises before any job runs.
+    test (not_null, unique, not_empty or no_duplicates).  Rules are checked
+    against ``relations`` (an unknown relation, column or test raises before
+    any job runs).  ``frames`` may map relations to the DataFrame to evaluate
+    them on: relations given the same frame (for example layers that only
+    rename columns of one table, projected side by side) share its scan.
+    Every null count and the row count of a frame come from one aggregation;
+    unique and no_duplicates tests each add one grouped aggregation.
     """
-    by_relation: dict[str, list[Mapping]] = {}
+    frames = dict(frames or {})
+    by_frame: dict[int, tuple[DataFrame, list[Mapping]]] = {}
     for r in rules:
         rel = r["relation"]
         if rel not in relations:
@@ -101,17 +106,17 @@ def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame]) -> D
             raise ValueError(f"rule {r['rule_id']}: unknown test {r['test']!r}")
         if r["test"] in ("not_null", "unique") and len(r["column_names"]) != 1:
             raise ValueError(f"rule {r['rule_id']}: {r['test']} takes one column")
-        by_relation.setdefault(rel, []).append(r)
+        frame = frames.get(rel, relations[rel])
+        by_frame.setdefault(id(frame), (frame, []))[1].append(r)
 
     parts = []
-    for rel, rel_rules in by_relation.items():
-        df = relations[rel]
-        null_cols = sorted({r["column_names"][0] for r in rel_rules if r["test"] == "not_null"})
+    for df, frame_rules in by_frame.values():
+        null_cols = sorted({r["column_names"][0] for r in frame_rules if r["test"] == "not_null"})
         one_pass = df.agg(count_rows().alias("__rows"),
                           *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in null_cols])
-        for r in rel_rules:
+        for r in frame_rules:
+            rel, test = r["relation"], r["test"]
             column_name = ",".join(r["column_names"])
-            test = r["test"]
             if test == "not_null":
                 failures, src = F.col(f"__null_{r['column_names'][0]}"), one_pass
             elif test == "not_empty":

@@ -168,10 +168,35 @@ def relations(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
             "fact_daily_routes": _stored_fact(spark, tables_dir)}
 
 
+def shared_layers(raw: DataFrame) -> DataFrame:
+    """Raw, staging and trip-fact columns side by side over one scan of the raw table.
+
+    The staging and fact layers only rename raw columns (and add the trip
+    id), so their tests can share the raw table's scan.
+    """
+    return raw.select(
+        "*",
+        F.col("vendorid").alias("vendor_id"),
+        F.col("tpep_pickup_datetime").alias("pickup_datetime"),
+        F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        F.col("pulocationid").alias("pickup_location_id"),
+        F.col("dolocationid").alias("dropoff_location_id"),
+        trip_id("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                "pulocationid", "dolocationid").alias("trip_id"))
+
+
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every test of the rules table evaluated against the relation it names."""
+    """Every test of the rules table evaluated against the relation it names.
+
+    The rules table is small metadata and is read to the driver to build the
+    plan.  Rules on the raw, staging and trip-fact layers run over one shared
+    scan of the raw table.
+    """
     rules = [r.asDict() for r in read_table(spark, tables_dir, "quality_rules").collect()]
-    report = suite.run_rules(rules, relations(spark, tables_dir))
+    rels = relations(spark, tables_dir)
+    wide = shared_layers(rels["raw_trips"])
+    frames = {"raw_trips": wide, "stg_trips": wide, "fact_trips": wide}
+    report = suite.run_rules(rules, rels, frames)
     return report.select("rule_id", "relation", "check_name", "column_name", "failures", "passed")
 
 
