@@ -44,11 +44,18 @@ def null_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def unpivot_counts(one_row: DataFrame, relation: str, check_name: str,
                    cols: Sequence[str]) -> DataFrame:
     """Turn a one-row count table into one report row per column."""
-    parts = [one_row.select(*_report_row(relation, check_name, c, F.col(f"`{c}`"))) for c in cols]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    renamed = one_row.select(*[F.col(f"`{c}`").alias(f"n{i}") for i, c in enumerate(cols)])
+    entries = ", ".join(f"{_sql_text(c)}, n{i}" for i, c in enumerate(cols))
+    return (renamed.selectExpr(f"stack({len(cols)}, {entries}) as (column_name, failures)")
+            .select(F.lit(relation).alias("relation"), F.lit(check_name).alias("check_name"),
+                    "column_name", F.coalesce(F.col("failures").cast("long"), F.lit(0).cast("long"))
+                    .alias("failures"))
+            .withColumn("passed", F.col("failures") == 0))
+
+
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def check_not_null_columns(df: DataFrame, relation: str, cols: Sequence[str]) -> DataFrame:
@@ -131,16 +138,12 @@ def enforce_constraints(batch: DataFrame, not_null: Sequence[str],
     ``primary_key`` row counts key combinations held by more than one row.
     Columns: check_name, column_name, failures, passed.
     """
-    nulls = null_counts(batch, not_null)
-    parts = [nulls.select(F.lit("not_null").alias("check_name"), F.lit(c).alias("column_name"),
-                          F.col(c).cast("long").alias("failures")) for c in not_null]
+    nulls = unpivot_counts(null_counts(batch, not_null), "", "not_null", not_null)
     dups = duplicate_keys(batch, key).agg(count_rows().alias("failures"))
-    parts.append(dups.select(F.lit("primary_key").alias("check_name"),
-                             F.lit(",".join(key)).alias("column_name"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("failures") == 0)
+    keyed = dups.select(F.lit("primary_key").alias("check_name"),
+                        F.lit(",".join(key)).alias("column_name"), "failures")
+    return (nulls.select("check_name", "column_name", "failures").unionByName(keyed)
+            .withColumn("passed", F.col("failures") == 0))
 
 
 def check_sql(spark: SparkSession, name: str, sql: str, **tables: DataFrame) -> DataFrame:

@@ -34,8 +34,12 @@ def declared_tests(raw: DataFrame, stg: DataFrame, fact: DataFrame,
     parts = []
     for name, df in ((n, frames[n]) for n in relations):
         cols = [c for rel, c in DECLARED_NOT_NULL if rel == name]
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        parts += [counts.select(*_rows(F.col(c), name, "not_null", c)) for c in cols]
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
+        entries = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
+        parts.append(counts.selectExpr(f"stack({len(cols)}, {entries}) as (column_name, failures)")
+                     .select(F.lit(name).alias("relation"), F.lit("not_null").alias("check_name"),
+                             "column_name", F.col("failures").cast("long").alias("failures"),
+                             (F.col("failures") == 0).alias("passed")))
     if include_unique:
         parts.append(unique_report(fact))
     return union_reports(parts)
@@ -112,23 +116,41 @@ def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame],
     parts = []
     for df, frame_rules in by_frame.values():
         null_cols = sorted({r["column_names"][0] for r in frame_rules if r["test"] == "not_null"})
-        one_pass = df.agg(count_rows().alias("__rows"),
-                          *[F.count_if(F.col(c).isNull()).alias(f"__null_{c}") for c in null_cols])
+        single = [r for r in frame_rules if r["test"] in ("not_null", "not_empty")]
+        if single:
+            # One aggregation, unpivoted into one report row per rule.
+            one_pass = df.agg(count_rows().alias("__rows"),
+                              *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}")
+                                for i, c in enumerate(null_cols)])
+            entries = []
+            for r in single:
+                if r["test"] == "not_null":
+                    value = f"__null_{null_cols.index(r['column_names'][0])}"
+                else:
+                    value = "CAST(CASE WHEN __rows = 0 THEN 1 ELSE 0 END AS BIGINT)"
+                entries.append(f"{int(r['rule_id'])}L, {_sql_text(r['relation'])}, "
+                               f"{_sql_text(r['test'])}, {_sql_text(','.join(r['column_names']))}, {value}")
+            parts.append(one_pass.selectExpr(
+                f"stack({len(entries)}, {', '.join(entries)}) "
+                "as (rule_id, relation, check_name, column_name, failures)"))
         for r in frame_rules:
-            rel, test = r["relation"], r["test"]
-            column_name = ",".join(r["column_names"])
-            if test == "not_null":
-                failures, src = F.col(f"__null_{r['column_names'][0]}"), one_pass
-            elif test == "not_empty":
-                failures, src = F.when(F.col("__rows") == 0, 1).otherwise(0), one_pass
-            else:
-                scoped = df
-                if test == "unique":
-                    scoped = df.where(F.col(r["column_names"][0]).isNotNull())
-                src = duplicate_keys(scoped, list(r["column_names"])).agg(count_rows().alias("__dups"))
-                failures = F.col("__dups")
-            parts.append(src.select(*_rows(failures, rel, test, column_name, r["rule_id"])))
+            if r["test"] not in ("unique", "no_duplicates"):
+                continue
+            scoped = df
+            if r["test"] == "unique":
+                scoped = df.where(F.col(r["column_names"][0]).isNotNull())
+            src = duplicate_keys(scoped, list(r["column_names"])).agg(count_rows().alias("__dups"))
+            parts.append(src.select(*_rows(F.col("__dups"), r["relation"], r["test"],
+                                           ",".join(r["column_names"]), r["rule_id"])))
+    parts = [p.select(F.col("rule_id").cast("long").alias("rule_id"), "relation", "check_name",
+                      "column_name", F.coalesce(F.col("failures").cast("long"), F.lit(0).cast("long"))
+                      .alias("failures")) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.withColumn("passed", F.col("failures") == 0)
+
+
+def _sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
