@@ -138,11 +138,18 @@ def enforce_constraints(batch: DataFrame, not_null: Sequence[str],
     ``primary_key`` row counts key combinations held by more than one row.
     Columns: check_name, column_name, failures, passed.
     """
-    nulls = unpivot_counts(null_counts(batch, not_null), "", "not_null", not_null)
-    dups = duplicate_keys(batch, key).agg(count_rows().alias("failures"))
-    keyed = dups.select(F.lit("primary_key").alias("check_name"),
-                        F.lit(",".join(key)).alias("column_name"), "failures")
-    return (nulls.select("check_name", "column_name", "failures").unionByName(keyed)
+    # One grouping on the key yields the null counts and the repeated keys.
+    per_key = batch.groupBy(*key).agg(
+        count_rows().alias("__n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null{i}") for i, c in enumerate(not_null)])
+    totals = per_key.agg(
+        *[F.coalesce(F.sum(f"__null{i}"), F.lit(0)).cast("long").alias(f"n{i}")
+          for i in range(len(not_null))],
+        F.count_if(F.col("__n") > 1).cast("long").alias("dup"))
+    entries = [f"'not_null', {_sql_text(c)}, n{i}" for i, c in enumerate(not_null)]
+    entries.append(f"'primary_key', {_sql_text(','.join(key))}, dup")
+    return (totals.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) "
+                              "as (check_name, column_name, failures)")
             .withColumn("passed", F.col("failures") == 0))
 
 

@@ -100,7 +100,7 @@ _PARSERS = {
 
 
 def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMNS,
-                     headers: DataFrame | None = None) -> DataFrame:
+                     headers: DataFrame | None = None, all_lines: bool = False) -> DataFrame:
     """Bind and type every data line of every trip-CSV file.
 
     Output: line_id, file_name, line_number, line, ``status`` (``ok``,
@@ -112,16 +112,27 @@ def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMN
     Fields are cleaned, picked and converted by array-wide lambdas (one per
     step and type), so the generated code stays the same small size however
     many columns a file has, and every value is computed once per line.
+
+    With ``all_lines`` every input line is kept, with an ``is_csv`` flag of
+    its file; header lines and lines of files that are not trip CSV get a
+    null status.
     """
     columns = list(columns)
     headers = file_headers(lines) if headers is None else headers
-    hdr = headers.where("is_csv").select(
-        "file_name", "names", F.size("raw_names").alias("__width"),
+    hdr = (headers if all_lines else headers.where("is_csv")).select(
+        "file_name", "names", "is_csv", F.size("raw_names").alias("__width"),
         F.array(*[F.array_position("names", F.lit(c)).cast("int") for c in columns]).alias("__pos"))
-    data = spread_for_parsing(lines.where(F.col("line_number") > 1))
-    base = ["line_id", "file_name", "line_number", "line", "names"]
+    if all_lines:
+        data = spread_for_parsing(lines)
+        joined = data.join(broadcast_if_small(hdr), "file_name", "left")
+        parse_me = (F.col("line_number") > 1) & F.coalesce(F.col("is_csv"), F.lit(False))
+        joined = joined.withColumn("__pos", F.when(parse_me, F.col("__pos"))) \
+            .withColumn("is_csv", F.coalesce(F.col("is_csv"), F.lit(False)))
+    else:
+        data = spread_for_parsing(lines.where(F.col("line_number") > 1))
+        joined = data.join(broadcast_if_small(hdr), "file_name", "inner")
+    base = ["line_id", "file_name", "line_number", "line", "names", "is_csv"]
 
-    joined = data.join(broadcast_if_small(hdr), "file_name", "inner")
     # One lambda cleans every field of the line (unquote, then null tokens).
     clean = F.transform(F.transform(split_fields(F.col("line")), unquote), null_if_token)
     split = joined.select(*base, "__pos", "__width", clean.alias("__fields"))
@@ -149,13 +160,14 @@ def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMN
                       for g, idx in groups.items() if g != "string" for k, i in enumerate(idx)]
     first_bad = F.least(*fail_positions) if len(fail_positions) > 1 else (
         fail_positions[0] if fail_positions else F.lit(None).cast("int"))
-    flagged = typed.select(*base, "__width_ok", first_bad.alias("__bad_pos"), *values)
-    status = (F.when(~F.col("__width_ok"), "field_count")
+    flagged = typed.select(*base, "__pos", "__width_ok", first_bad.alias("__bad_pos"), *values)
+    status = (F.when(F.col("__pos").isNull(), F.lit(None).cast("string"))
+              .when(~F.col("__width_ok"), "field_count")
               .when(F.col("__bad_pos").isNotNull(), "bad_value")
               .otherwise("ok"))
     bad_column = F.when(F.col("__width_ok") & F.col("__bad_pos").isNotNull(),
                         F.element_at("names", F.col("__bad_pos")))
-    return flagged.select("line_id", "file_name", "line_number", "line",
+    return flagged.select("line_id", "file_name", "line_number", "line", "is_csv",
                           status.alias("status"), bad_column.alias("bad_column"), *columns)
 
 
@@ -185,11 +197,17 @@ def landing_bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def not_csv_files(lines: DataFrame) -> DataFrame:
-    """Files whose header does not name a pickup time: saved error pages and the like."""
-    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("line_count"))
-    hdr = file_headers(lines).where(~F.col("is_csv")).select(
-        "file_name", F.col("header").alias("first_line"))
-    return counts.join(hdr, "file_name", "inner").select("file_name", "line_count", "first_line")
+    """Files whose header does not name a pickup time: saved error pages and the like.
+
+    One aggregation per file gives its line count and its first line.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("first_line"))
+    names = F.transform(F.split("first_line", ",", -1), normalize_name)
+    return (per_file.where(F.col("first_line").isNotNull()
+                           & ~F.array_contains(names, PICKUP_COLUMN))
+            .select("file_name", "line_count", "first_line"))
 
 
 def normalize_headers(lines: DataFrame) -> DataFrame:
@@ -207,23 +225,24 @@ def landing_repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def landing_file_inventory(lines: DataFrame) -> DataFrame:
-    """Per landed file: month, feed, line counts, and data lines that load or fail."""
-    hdr = file_headers(lines)
-    parsed = parse_data_lines(lines, KNOWN_RAW_COLUMNS, headers=hdr)
-    outcome = parsed.groupBy("file_name").agg(
-        F.count_if(F.col("status") == "ok").alias("loaded_lines"),
-        F.count_if(F.col("status") != "ok").alias("bad_lines"))
-    counts = lines.groupBy("file_name").agg(
+    """Per landed file: month, feed, line counts, and data lines that load or fail.
+
+    Every line is parsed once (lines of files that are not trip CSV, and
+    header lines, get no status) and one aggregation per file counts lines
+    and outcomes together.
+    """
+    parsed = parse_data_lines(lines, KNOWN_RAW_COLUMNS, all_lines=True)
+    per_file = parsed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.count_if(F.col("line_number") > 1).alias("data_lines"))
-    return (counts.join(hdr.select("file_name", "is_csv"), "file_name", "left")
-            .join(outcome, "file_name", "left")
-            .select("file_name", file_feed(F.col("file_name")).alias("feed"),
-                    file_month(F.col("file_name")).alias("load_month"),
-                    "line_count", "data_lines",
-                    F.coalesce("is_csv", F.lit(False)).alias("is_csv"),
-                    F.coalesce("loaded_lines", F.lit(0)).cast("long").alias("loaded_lines"),
-                    F.coalesce("bad_lines", F.lit(0)).cast("long").alias("bad_lines")))
+        F.count_if(F.col("line_number") > 1).alias("data_lines"),
+        F.coalesce(F.max("is_csv"), F.lit(False)).alias("is_csv"),
+        F.count_if(F.col("status") == "ok").alias("loaded_lines"),
+        F.count_if(F.col("status").isin("field_count", "bad_value")).alias("bad_lines"))
+    return per_file.select(
+        "file_name", file_feed(F.col("file_name")).alias("feed"),
+        file_month(F.col("file_name")).alias("load_month"), "line_count", "data_lines", "is_csv",
+        F.col("loaded_lines").cast("long").alias("loaded_lines"),
+        F.col("bad_lines").cast("long").alias("bad_lines"))
 
 
 def month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -232,13 +251,17 @@ def month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
 
 
 def missing_month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
-    """(feed, month) pairs in range for which the feed sent no file."""
-    files = lines.select("file_name").distinct()
-    feeds = files.select(file_feed(F.col("file_name")).alias("feed")).distinct()
-    present = files.select(file_feed(F.col("file_name")).alias("feed"),
-                           F.col("file_name"))
-    grid = feeds.select("feed", F.explode(F.array(*[F.lit(m) for m in months])).alias("load_month"))
-    expected = grid.withColumn("file_name", F.concat(F.col("feed"), F.lit("/output_"),
-                                                     F.col("load_month"), F.lit(".csv.gz")))
-    return expected.join(present, ["feed", "file_name"], "left_anti").select("feed", "load_month")
+    """(feed, month) pairs in range for which the feed sent no file.
+
+    One aggregation per feed collects the months it has files for (a set
+    bounded by the calendar, not by the data).
+    """
+    wanted = F.array(*[F.lit(m) for m in months])
+    file_name = F.col("file_name")
+    expected_name = F.concat(file_feed(file_name), F.lit("/output_"), file_month(file_name),
+                             F.lit(".csv.gz"))
+    per_feed = (lines.select(file_feed(file_name).alias("feed"),
+                             F.when(file_name == expected_name, file_month(file_name)).alias("month"))
+                .groupBy("feed").agg(F.collect_set("month").alias("present")))
+    return per_feed.select("feed", F.explode(F.array_except(wanted, F.col("present"))).alias("load_month"))
 
