@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,15 +59,24 @@ def ingest_months(lines: DataFrame, table_path: str, months: Sequence[str] = LOA
     months = list(months)
     require_month_files(lines, months)
     parsed = parse_month_files(lines, months)
-    obs = Observation("rows_loaded")
-    rows = loadable_rows(parsed).observe(
-        obs, *[F.count_if(F.col("load_month") == m).alias(m) for m in months])
-    sinks.replace_partitions(rows, table_path, "load_month")
-    counts = {m: int(obs.get[m]) for m in months}
-    for m, n in counts.items():
-        log.info("loaded %d rows for %s into %s", n, m, table_path)
     if quarantine_path:
-        sinks.replace_partitions(quarantined_rows(parsed), quarantine_path, "load_month")
+        # Both outputs come from one parse: keep it for the second write.
+        # A lost block is recomputed from its lines, so nothing depends on
+        # the cache surviving.
+        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs = Observation("rows_loaded")
+        rows = loadable_rows(parsed).observe(
+            obs, *[F.count_if(F.col("load_month") == m).alias(m) for m in months])
+        sinks.replace_partitions(rows, table_path, "load_month")
+        counts = {m: int(obs.get[m]) for m in months}
+        for m, n in counts.items():
+            log.info("loaded %d rows for %s into %s", n, m, table_path)
+        if quarantine_path:
+            sinks.replace_partitions(quarantined_rows(parsed), quarantine_path, "load_month")
+    finally:
+        if quarantine_path:
+            parsed.unpersist()
     return counts
 
 

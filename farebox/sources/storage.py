@@ -116,6 +116,28 @@ class BatchTable:
             raise RuntimeError(f"could not publish batch {staging} as {final}")
         return final
 
+    def compact(self, files: int | None = None) -> str:
+        """Rewrite the current rows as one batch of a new generation.
+
+        Daily loads leave one small batch per day; compaction makes reads
+        list and open a few large files instead.  The new generation becomes
+        current with the single rename that publishes it, so readers switch
+        from the old batches to the compacted copy at once; the old
+        generation stays on storage, unread.  Takes the writer lock, so no
+        load can publish into the old generation meanwhile.
+        """
+        with self.writer_lock(owner="compaction"):
+            current = self.read()
+            if files:
+                current = current.repartition(files)
+            staging = self.stage(current)
+            gen = self.generation() + 1
+            token = staging.rsplit("-", 1)[-1]
+            final = f"{self.path}/g{gen:06d}-b{1:09d}-{token}"
+            if not self._fs.rename(self._Path(staging), self._Path(final)):
+                raise RuntimeError(f"could not publish compacted batch {staging} as {final}")
+            return final
+
     def discard(self, staging: str) -> None:
         """Remove a staging folder this writer created and decided not to publish."""
         if "/_staging-" in staging and staging.startswith(self.path + "/"):

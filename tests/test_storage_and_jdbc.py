@@ -50,3 +50,15 @@ def test_jdbc_round_trip_is_exact(spark):
     assert by_s[None].d == 0.1 + 0.2 and by_s[None].i is None
     assert math.copysign(1, by_s["Y"].d) == -1
     assert by_s[""].d == 1e-300 and by_s[""].t.microsecond == 500000
+
+
+def test_compaction_keeps_rows_and_later_appends(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "t"), SCHEMA)
+    for k in range(4):
+        table.append(spark.createDataFrame([(k, float(k))], SCHEMA))
+    assert len(table.current_paths()) == 4
+    table.compact(files=1)
+    assert len(table.current_paths()) == 1
+    assert sorted(r.k for r in table.read().collect()) == [0, 1, 2, 3]
+    table.append(spark.createDataFrame([(9, 9.0)], SCHEMA))
+    assert sorted(r.k for r in table.read().collect()) == [0, 1, 2, 3, 9]
