@@ -141,6 +141,25 @@ def trip_duration_anomalies(raw: DataFrame, max_hours: int = 24) -> DataFrame:
             .agg(count_rows().alias("trips"), sum_or_zero("total_amount").alias("total_revenue")))
 
 
+def late_arrival_lag(raw: DataFrame) -> DataFrame:
+    """Trips and revenue per load month by how late their file delivered them.
+
+    ``lag_months`` is the load month minus the pickup month: 0 for a trip in
+    its own month's file, positive for a late arrival (such trips fall below
+    the daily fact's high-water mark), negative for a pickup dated after its
+    file's month, and null when the pickup time is missing.  Revenue sums the
+    total amount (nulls ignored, 0 if none).  One aggregation; the partial
+    sums combine before the shuffle, so a hot month does not land in one task
+    whole.
+    """
+    load_first = F.to_date(F.concat(F.col("load_month"), F.lit("-01")))
+    pickup_first = F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month")
+    lag = F.months_between(load_first, pickup_first).cast("int")
+    return (raw.select("load_month", lag.alias("lag_months"), "total_amount")
+            .groupBy("load_month", "lag_months")
+            .agg(count_rows().alias("trips"), sum_or_zero("total_amount").alias("total_revenue")))
+
+
 def flag_value_variants(raw: DataFrame) -> DataFrame:
     """Every spelling of the store-and-forward flag per load month, with its clean value.
 

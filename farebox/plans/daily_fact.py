@@ -21,13 +21,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farebox.operators import incremental, quality, rollups
 from farebox.operators.staging import stage_valid_trips
 from farebox.schema import FACT_DAILY_ROUTES_SCHEMA, FACT_NOT_NULL_COLUMNS, ROUTE_KEY
 from farebox.session import scratch_path
 from farebox.sources.storage import BatchTable
-from farebox.sources.tables import read_table
+from farebox.sources.tables import read_table, remove_folder
 
 log = logging.getLogger(__name__)
 
@@ -128,22 +129,75 @@ def daily_route_fact_full_refresh(spark: SparkSession, tables_dir: str) -> DataF
     return fact.read()
 
 
-def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One load per pickup date in date order, from empty, as a daily schedule runs.
+# A replay compacts the fact once a generation holds this many daily batches,
+# so reading the fact between steps lists a bounded number of folders.
+REPLAY_COMPACT_BATCHES = 64
+
+
+def store_by_pickup_day(raw: DataFrame, path: str) -> DataFrame:
+    """Write raw rows once to ``path``, partitioned by pickup day; read them back.
+
+    Range partitioning on the day with a row hash as tie-breaker spreads a
+    day holding a large share of the rows over many tasks, and keeps each
+    task to a few adjacent days, so the write makes few files.  Rows with no
+    pickup land in the null partition.  Readers that filter on
+    ``pickup_day`` open only the days they ask for.
+    """
+    day = F.col("tpep_pickup_datetime").cast("date")
+    (raw.withColumn("pickup_day", day)
+        .repartitionByRange(F.col("pickup_day"), F.xxhash64(*raw.columns))
+        .write.mode("errorifexists").partitionBy("pickup_day").parquet(path))
+    schema = T.StructType([*raw.schema.fields, T.StructField("pickup_day", T.DateType())])
+    return raw.sparkSession.read.schema(schema).parquet(path)
+
+
+def replay_step_input(by_day: DataFrame, mark, day) -> DataFrame:
+    """Raw rows a replay step loads: picked up from ``mark`` to ``day``, or with no pickup.
+
+    Rows before the mark would be dropped by the load's own incremental
+    filter, so leaving them out changes nothing; the bounds are on the
+    partition column, so only those days' folders are opened.
+    """
+    d = F.col("pickup_day")
+    return by_day.where(d.isNull() | d.between(F.lit(mark), F.lit(day))).drop("pickup_day")
+
+
+def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
+                 compact_batches: int = REPLAY_COMPACT_BATCHES) -> int:
+    """Load ``fact`` once per pickup date in date order; returns the number of steps.
 
     Step ``d`` sees raw rows picked up on or before ``d`` (and rows with no
     pickup).  The dates are the distinct trip dates of the valid trips, a
     list bounded by the calendar, not by the data.
+
+    The raw rows are stored once by pickup day under ``work_path`` (removed
+    afterwards).  A step's load keeps only trips dated on or after the
+    fact's high-water mark, so the step reads just the days from the mark to
+    ``d``: each day's rows are read about twice over the whole replay
+    instead of once per step.  Every ``compact_batches`` daily batches the
+    fact is compacted, so reading it between steps lists a bounded number
+    of folders.
     """
-    raw = _raw(spark, tables_dir)
+    spark = raw.sparkSession
     dates = [r[0] for r in stage_valid_trips(raw).select("trip_date").distinct()
              .orderBy("trip_date").collect()]
+    try:
+        by_day = store_by_pickup_day(raw, work_path)
+        for d in dates:
+            step = replay_step_input(by_day, incremental.mark_value(fact.read()), d)
+            load_daily_fact(step, fact, "route")
+            if len(fact.current_paths()) >= compact_batches:
+                fact.compact()
+    finally:
+        remove_folder(spark, work_path)
+    return len(dates)
+
+
+def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One load per pickup date in date order, from empty, as a daily schedule runs."""
     fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
     fact.create()
-    pickup_date = F.col("tpep_pickup_datetime").cast("date")
-    for d in dates:
-        step = raw.where(F.col("tpep_pickup_datetime").isNull() | (pickup_date <= F.lit(d)))
-        load_daily_fact(step, fact, "route")
+    replay_daily(_raw(spark, tables_dir), fact, scratch_path(spark, "raw_by_pickup_day"))
     return fact.read()
 
 

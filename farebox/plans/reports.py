@@ -289,6 +289,11 @@ def trip_duration_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.trip_duration_anomalies(_raw(spark, tables_dir))
 
 
+def late_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per load month by months between pickup and delivery."""
+    return profiling.late_arrival_lag(_raw(spark, tables_dir))
+
+
 def flag_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spellings of the store-and-forward flag per load month, with the clean value."""
     return profiling.flag_value_variants(_raw(spark, tables_dir))

@@ -80,6 +80,34 @@ def test_daily_replay_equals_full_refresh(spark, fact, tmp_path):
     assert sorted(map(tuple, fact.read().collect())) == sorted(map(tuple, full.read().collect()))
 
 
+def test_replay_job_equals_full_refresh_and_compacts(spark, fact, tmp_path):
+    trips = [trip(f"2021-01-0{d} 0{h}:00:00", pu=d + h % 2, do=h, total=float(d * h))
+             for d in (1, 2, 3, 4, 5) for h in (1, 2, 3)]
+    trips += [trip(None), trip(None), trip("2021-01-03 05:00:00", distance=-1.0),
+              trip("2021-01-02 04:00:00", total=None), trip("2021-01-04 01:00:00", total=float("nan"))]
+    data = raw(spark, *trips)
+    work = tmp_path / "by_day"
+    steps = daily_fact.replay_daily(data, fact, str(work), compact_batches=2)
+    assert steps == 5
+    assert not work.exists()
+    assert len(fact.current_paths()) < steps
+    full = daily_fact.fact_table(spark, str(tmp_path / "full"))
+    daily_fact.load_daily_fact(data, full, full_refresh=True)
+    got, want = fact.read().collect(), full.read().collect()
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_replay_step_reads_only_days_from_mark(spark, tmp_path):
+    data = raw(spark, *[trip(f"2021-01-0{d} 08:00:00") for d in range(1, 8)], trip(None))
+    by_day = daily_fact.store_by_pickup_day(data, str(tmp_path / "by_day"))
+    step = daily_fact.replay_step_input(by_day, dt.date(2021, 1, 3), dt.date(2021, 1, 5))
+    plan = step._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "pickup_day" in plan
+    assert step.columns == COLUMNS
+    days = sorted((r.tpep_pickup_datetime.day if r.tpep_pickup_datetime else 0) for r in step.collect())
+    assert days == [0, 3, 4, 5]
+
+
 def test_route_grain_keeps_every_trip_first_group_does_not(spark, fact, tmp_path):
     data = raw(spark, trip("2021-01-01 08:00:00", vendor=1, total=5.0),
                trip("2021-01-01 09:00:00", vendor=2, total=7.0),
