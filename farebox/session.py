@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 # splits skewed join partitions (a hot pickup zone, a huge landed file).  On a
 # large cluster set spark.sql.shuffle.partitions high (for example a few
 # thousand) and let coalescing size the partitions; streaming state keeps the
-# partition count of its first run.
+# partition count of its first run.  Streaming state (one entry per rollup
+# key, or per trip id for the uniqueness count) lives in RocksDB on local
+# disk rather than in executor memory, so it can outgrow the heap; changelog
+# checkpointing uploads only each batch's changes.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +26,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
