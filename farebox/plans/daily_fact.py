@@ -16,6 +16,7 @@ vendor, then payment type, nulls last) survives per route-day.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 
@@ -40,11 +41,21 @@ def fact_table(spark: SparkSession, path: str) -> BatchTable:
     return BatchTable(spark, path, FACT_DAILY_ROUTES_SCHEMA)
 
 
-def new_fact_rows(raw: DataFrame, stored: DataFrame, grain: str = "route"):
-    """Rows a load adds, and the mark it used (a lazy DataFrame and a date)."""
+RawInput = DataFrame | Callable[[dt.date], DataFrame]
+
+
+def new_fact_rows(raw: RawInput, stored: DataFrame, grain: str = "route"):
+    """Rows a load adds, and the mark it used (a lazy DataFrame and a date).
+
+    ``raw`` is the raw trips, or a function that, given the fact's mark,
+    returns raw trips holding at least every row dated on or after it (so a
+    caller can read only those days).
+    """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     mark = incremental.mark_value(stored)
+    if callable(raw):
+        raw = raw(mark)
     valid = incremental.incremental_filter(stage_valid_trips(raw), mark)
     if grain == "route":
         batch = incremental.route_batch(valid, mark)
@@ -53,7 +64,7 @@ def new_fact_rows(raw: DataFrame, stored: DataFrame, grain: str = "route"):
     return incremental.insert_if_absent(batch, stored, mark), mark
 
 
-def load_daily_fact(raw: DataFrame, fact: BatchTable, grain: str = "route",
+def load_daily_fact(raw: RawInput, fact: BatchTable, grain: str = "route",
                     full_refresh: bool = False,
                     on_staged: Callable[[str], None] | None = None) -> list:
     """Load the fact from raw trips; returns the post-load check rows.
@@ -184,8 +195,7 @@ def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
     try:
         by_day = store_by_pickup_day(raw, work_path)
         for d in dates:
-            step = replay_step_input(by_day, incremental.mark_value(fact.read()), d)
-            load_daily_fact(step, fact, "route")
+            load_daily_fact(lambda mark, d=d: replay_step_input(by_day, mark, d), fact, "route")
             if len(fact.current_paths()) >= compact_batches:
                 fact.compact()
     finally:
