@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import count_rows, sum_or_zero
+from farebox.operators.joins import broadcast_if_small
 from farebox.operators.rollups import daily_route_rollup, route_fact_rows
 from farebox.schema import FACT_DAILY_ROUTES_COLUMNS, ROUTE_KEY
 
@@ -47,9 +48,17 @@ def incremental_filter(df: DataFrame, mark, col: str = "trip_date") -> DataFrame
     return df.where(F.col(col) >= bound)
 
 
-def stored_keys_since(fact: DataFrame, mark: dt.date) -> DataFrame:
-    """Distinct stored route keys a batch dated on or after ``mark`` can hit."""
-    return fact.where(F.col("trip_date") >= F.lit(mark)).select(*ROUTE_KEY).distinct()
+def stored_keys_since(fact: DataFrame, mark: dt.date,
+                      key: tuple[str, ...] = ROUTE_KEY) -> DataFrame:
+    """Distinct stored keys a batch dated on or after ``mark`` can hit.
+
+    With the fact's own high-water mark these are the keys of its last day:
+    at most one per route, however long the history.  They are broadcast
+    once a count proves that, so the anti join filters trips before the
+    rollup without shuffling them; a larger side is left to a shuffle join.
+    """
+    stored = fact.where(F.col("trip_date") >= F.lit(mark)).select(*key).distinct()
+    return broadcast_if_small(stored)
 
 
 def route_batch(valid: DataFrame, mark: dt.date) -> DataFrame:
@@ -64,7 +73,7 @@ def insert_if_absent(batch: DataFrame, fact: DataFrame, mark: dt.date,
     A null key part never equals a stored key, so such a row stays in the
     result (and is then rejected by the constraint check).
     """
-    stored = fact.where(F.col("trip_date") >= F.lit(mark)).select(*key).distinct()
+    stored = stored_keys_since(fact, mark, key)
     return batch.join(stored, list(key), "left_anti").select(*FACT_DAILY_ROUTES_COLUMNS)
 
 
