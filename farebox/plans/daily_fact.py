@@ -29,7 +29,7 @@ from farebox.operators.staging import stage_valid_trips
 from farebox.schema import FACT_DAILY_ROUTES_SCHEMA, FACT_NOT_NULL_COLUMNS, ROUTE_KEY
 from farebox.session import scratch_path
 from farebox.sources.storage import BatchTable
-from farebox.sources.tables import read_table, remove_folder
+from farebox.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -173,7 +173,14 @@ def replay_step_input(by_day: DataFrame, mark, day) -> DataFrame:
     return by_day.where(d.isNull() | d.between(F.lit(mark), F.lit(day))).drop("pickup_day")
 
 
-def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
+def _remove_own_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created under a fresh unique name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def replay_daily(raw: DataFrame, fact: BatchTable,
                  compact_batches: int = REPLAY_COMPACT_BATCHES) -> int:
     """Load ``fact`` once per pickup date in date order; returns the number of steps.
 
@@ -181,8 +188,8 @@ def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
     pickup).  The dates are the distinct trip dates of the valid trips, a
     list bounded by the calendar, not by the data.
 
-    The raw rows are stored once by pickup day under ``work_path`` (removed
-    afterwards).  A step's load keeps only trips dated on or after the
+    The raw rows are stored once by pickup day in a new folder under the
+    checkpoint root, which the replay removes when it ends.  A step's load keeps only trips dated on or after the
     fact's high-water mark, so the step reads just the days from the mark to
     ``d``: each day's rows are read about twice over the whole replay
     instead of once per step.  Every ``compact_batches`` daily batches the
@@ -192,6 +199,7 @@ def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
     spark = raw.sparkSession
     dates = [r[0] for r in stage_valid_trips(raw).select("trip_date").distinct()
              .orderBy("trip_date").collect()]
+    work_path = scratch_path(spark, "raw_by_pickup_day")  # unique: only this run writes it
     try:
         by_day = store_by_pickup_day(raw, work_path)
         for d in dates:
@@ -199,7 +207,7 @@ def replay_daily(raw: DataFrame, fact: BatchTable, work_path: str,
             if len(fact.current_paths()) >= compact_batches:
                 fact.compact()
     finally:
-        remove_folder(spark, work_path)
+        _remove_own_scratch(spark, work_path)
     return len(dates)
 
 
@@ -207,7 +215,7 @@ def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One load per pickup date in date order, from empty, as a daily schedule runs."""
     fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
     fact.create()
-    replay_daily(_raw(spark, tables_dir), fact, scratch_path(spark, "raw_by_pickup_day"))
+    replay_daily(_raw(spark, tables_dir), fact)
     return fact.read()
 
 

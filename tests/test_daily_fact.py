@@ -1,6 +1,7 @@
 """Incremental daily fact loads: invariants and failure cases on small made-up trips."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from farebox.operators import quality
 from farebox.plans import daily_fact
 from farebox.schema import RAW_TABLE_SCHEMA
+from farebox.session import checkpoint_root
 from farebox.sources.storage import TableLockedError
 
 COLUMNS = [f.name for f in RAW_TABLE_SCHEMA.fields]
@@ -86,10 +88,11 @@ def test_replay_job_equals_full_refresh_and_compacts(spark, fact, tmp_path):
     trips += [trip(None), trip(None), trip("2021-01-03 05:00:00", distance=-1.0),
               trip("2021-01-02 04:00:00", total=None), trip("2021-01-04 01:00:00", total=float("nan"))]
     data = raw(spark, *trips)
-    work = tmp_path / "by_day"
-    steps = daily_fact.replay_daily(data, fact, str(work), compact_batches=2)
+    scratch = Path(checkpoint_root(spark).removeprefix("file:")) / "farebox"
+    before = set(scratch.glob("raw_by_pickup_day-*"))
+    steps = daily_fact.replay_daily(data, fact, compact_batches=2)
     assert steps == 5
-    assert not work.exists()
+    assert set(scratch.glob("raw_by_pickup_day-*")) == before
     assert len(fact.current_paths()) < steps
     full = daily_fact.fact_table(spark, str(tmp_path / "full"))
     daily_fact.load_daily_fact(data, full, full_refresh=True)
