@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.numbers import count_rows, sum_or_zero
-from farebox.operators.joins import broadcast_if_small
+from farebox.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 from farebox.operators.rollups import daily_route_rollup, route_fact_rows
 from farebox.schema import FACT_DAILY_ROUTES_COLUMNS, ROUTE_KEY
 
@@ -33,6 +33,13 @@ def mark_value(fact: DataFrame, col: str = "trip_date") -> dt.date:
     return high_water_mark(fact, col).first()["mark"]
 
 
+def mark_and_size(fact: DataFrame, col: str = "trip_date") -> tuple[dt.date, int]:
+    """The high-water mark and the fact's row count, from one aggregation."""
+    row = fact.agg(F.coalesce(F.max(col), F.lit(EMPTY_MARK)).alias("mark"),
+                   count_rows().alias("rows")).first()
+    return row["mark"], row["rows"]
+
+
 def mark_column(fact: DataFrame, col: str = "trip_date"):
     """The high-water mark as an uncorrelated scalar subquery, for lazy plans and views.
 
@@ -49,15 +56,20 @@ def incremental_filter(df: DataFrame, mark, col: str = "trip_date") -> DataFrame
 
 
 def stored_keys_since(fact: DataFrame, mark: dt.date,
-                      key: tuple[str, ...] = ROUTE_KEY) -> DataFrame:
+                      key: tuple[str, ...] = ROUTE_KEY,
+                      fact_rows: int | None = None) -> DataFrame:
     """Distinct stored keys a batch dated on or after ``mark`` can hit.
 
     With the fact's own high-water mark these are the keys of its last day:
     at most one per route, however long the history.  They are broadcast
     once a count proves that, so the anti join filters trips before the
     rollup without shuffling them; a larger side is left to a shuffle join.
+    A known row count of the whole fact within the bound is proof enough
+    and saves the count.
     """
     stored = fact.where(F.col("trip_date") >= F.lit(mark)).select(*key).distinct()
+    if fact_rows is not None and fact_rows <= DEFAULT_BROADCAST_MAX_ROWS:
+        return F.broadcast(stored)
     return broadcast_if_small(stored)
 
 
@@ -67,13 +79,15 @@ def route_batch(valid: DataFrame, mark: dt.date) -> DataFrame:
 
 
 def insert_if_absent(batch: DataFrame, fact: DataFrame, mark: dt.date,
-                     key: tuple[str, ...] = ROUTE_KEY) -> DataFrame:
+                     key: tuple[str, ...] = ROUTE_KEY,
+                     fact_rows: int | None = None) -> DataFrame:
     """Batch rows whose key the fact does not hold; stored rows always win.
 
     A null key part never equals a stored key, so such a row stays in the
-    result (and is then rejected by the constraint check).
+    result (and is then rejected by the constraint check).  ``fact_rows``,
+    the fact's row count when already known, can spare the broadcast check.
     """
-    stored = stored_keys_since(fact, mark, key)
+    stored = stored_keys_since(fact, mark, key, fact_rows)
     return batch.join(stored, list(key), "left_anti").select(*FACT_DAILY_ROUTES_COLUMNS)
 
 

@@ -53,7 +53,7 @@ def new_fact_rows(raw: RawInput, stored: DataFrame, grain: str = "route"):
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    mark = incremental.mark_value(stored)
+    mark, stored_rows = incremental.mark_and_size(stored)
     if callable(raw):
         raw = raw(mark)
     valid = incremental.incremental_filter(stage_valid_trips(raw), mark)
@@ -61,7 +61,7 @@ def new_fact_rows(raw: RawInput, stored: DataFrame, grain: str = "route"):
         batch = incremental.route_batch(valid, mark)
     else:
         batch = incremental.first_group_per_route_day(rollups.daily_trip_rollup(valid))
-    return incremental.insert_if_absent(batch, stored, mark), mark
+    return incremental.insert_if_absent(batch, stored, mark, fact_rows=stored_rows), mark
 
 
 def load_daily_fact(raw: RawInput, fact: BatchTable, grain: str = "route",
