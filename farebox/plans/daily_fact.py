@@ -189,12 +189,12 @@ def replay_daily(raw: DataFrame, fact: BatchTable,
     list bounded by the calendar, not by the data.
 
     The raw rows are stored once by pickup day in a new folder under the
-    checkpoint root, which the replay removes when it ends.  A step's load keeps only trips dated on or after the
-    fact's high-water mark, so the step reads just the days from the mark to
-    ``d``: each day's rows are read about twice over the whole replay
-    instead of once per step.  Every ``compact_batches`` daily batches the
-    fact is compacted, so reading it between steps lists a bounded number
-    of folders.
+    checkpoint root, which the replay removes when it ends.  A step's load
+    keeps only trips dated on or after the fact's high-water mark, so the
+    step reads just the days from the mark to ``d``: each day's rows are
+    read about twice over the whole replay instead of once per step.  Every
+    ``compact_batches`` daily batches the fact is compacted, so reading it
+    between steps lists a bounded number of folders.
     """
     spark = raw.sparkSession
     dates = [r[0] for r in stage_valid_trips(raw).select("trip_date").distinct()
