@@ -56,6 +56,13 @@ def valid_trip_condition(pickup: str = "tpep_pickup_datetime",
                       F.lit(False))
 
 
+# The raw columns ``stage_valid_trips`` reads; a copy of the raw rows made
+# only to feed it needs no others.
+VALID_TRIP_INPUT_COLUMNS = ("vendorid", "tpep_pickup_datetime", "pulocationid", "dolocationid",
+                            "passenger_count", "trip_distance", "fare_amount", "tip_amount",
+                            "total_amount", "payment_type")
+
+
 def stage_valid_trips(raw: DataFrame, *extra: str) -> DataFrame:
     """Valid trips dated by pickup day: pickup present, distance and total not negative.
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import incremental, quality, rollups
-from farebox.operators.staging import stage_valid_trips
+from farebox.operators.staging import (VALID_TRIP_INPUT_COLUMNS, stage_valid_trips,
+                                       valid_trip_condition)
 from farebox.schema import FACT_DAILY_ROUTES_SCHEMA, FACT_NOT_NULL_COLUMNS, ROUTE_KEY
 from farebox.session import scratch_path
 from farebox.sources.storage import BatchTable
@@ -188,20 +189,25 @@ def replay_daily(raw: DataFrame, fact: BatchTable,
     pickup).  The dates are the distinct trip dates of the valid trips, a
     list bounded by the calendar, not by the data.
 
-    The raw rows are stored once by pickup day in a new folder under the
-    checkpoint root, which the replay removes when it ends.  A step's load
-    keeps only trips dated on or after the fact's high-water mark, so the
-    step reads just the days from the mark to ``d``: each day's rows are
-    read about twice over the whole replay instead of once per step.  Every
-    ``compact_batches`` daily batches the fact is compacted, so reading it
-    between steps lists a bounded number of folders.
+    The raw rows the load can count (valid trips, in the ten columns valid
+    staging reads) are stored once by pickup day in a new folder under the
+    checkpoint root, which the replay removes when it ends; the rows and
+    columns left out are ones every step's staging would drop anyway.  The
+    dates come from that copy's day column, so the raw table is scanned
+    once.  A step's load keeps only trips dated on or after the fact's
+    high-water mark, so the step reads just the days from the mark to
+    ``d``: each day's rows are read about twice over the whole replay
+    instead of once per step.  Every ``compact_batches`` daily batches the
+    fact is compacted, so reading it between steps lists a bounded number
+    of folders.
     """
     spark = raw.sparkSession
-    dates = [r[0] for r in stage_valid_trips(raw).select("trip_date").distinct()
-             .orderBy("trip_date").collect()]
     work_path = scratch_path(spark, "raw_by_pickup_day")  # unique: only this run writes it
     try:
-        by_day = store_by_pickup_day(raw, work_path)
+        loadable = raw.where(valid_trip_condition()).select(*VALID_TRIP_INPUT_COLUMNS)
+        by_day = store_by_pickup_day(loadable, work_path)
+        dates = [r[0] for r in by_day.select("pickup_day").distinct()
+                 .orderBy("pickup_day").collect()]
         for d in dates:
             load_daily_fact(lambda mark, d=d: replay_step_input(by_day, mark, d), fact, "route")
             if len(fact.current_paths()) >= compact_batches:
