@@ -70,11 +70,14 @@ class Transducer:
                 if rank < self.longer.get(token[:end], NEVER):
                     self.longer[token[:end]] = rank
         self.edges: dict[bytes, tuple[tuple, list]] = {}
+        self.states: dict[frozenset, dict] = {}
         self.forget()
 
     def forget(self) -> None:
+        for state in self.states.values():
+            state.clear()       # states lead to each other in circles, which would keep them alive
         self.made = 0
-        self.states: dict[frozenset, dict] = {}
+        self.states = {}
         self.paths: dict[int, frozenset] = {}
         self.start = self.state(frozenset({((), (), b"")}))
 
