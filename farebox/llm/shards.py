@@ -76,12 +76,12 @@ def write_shards(records: DataFrame, path: str, key: str = "doc_id", text: str =
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard and its place there, with the shard it would have if there were one more."""
-    written = write_shards(read_table(spark, tables_dir, "documents"), scratch_path(spark, "shards"))
+    written = write_shards(read_table(spark, tables_dir, "documents"), scratch_path(spark, "shards")).select(
+        "doc_id", text_bytes(F.col("text")).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), "shard", "bucket", "slot")
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (written.groupBy("shard", "bucket").count()
               .select("shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")))
     return written.join(starts, ["shard", "bucket"]).select(
-        "doc_id", text_bytes(F.col("text")).alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("key").alias("law"),
-        F.col("shard").cast("int"), (F.col("start") + F.col("slot")).alias("slot"),
-        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), F.col("shard").cast("int"),
+        (F.col("start") + F.col("slot")).alias("slot"), shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
