@@ -28,7 +28,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.scratch import free_name
@@ -36,11 +36,12 @@ from farebox.sources.tables import read_table
 
 # Pieces that are encoded by themselves; no token crosses their borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000         # pieces whose tokens are kept; the memory starts afresh beyond
-MAX_STEPS = 300_000          # steps of the transducer kept, likewise
+REMEMBERED = 120_000        # pieces whose tokens are kept; the memory starts afresh beyond
+MAX_STEPS = 220_000          # steps of the transducer kept, likewise
 LONG_PIECE = 64              # longer pieces (rare) are not remembered
 DECODE_TOKENS = 1 << 16      # tokens decoded at a time
 NEVER = 1 << 62              # after every rank
+END, PATHS = -1, -2          # keys of a state beside its bytes
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -58,8 +59,9 @@ class Transducer:
     path needs of the token before the one it reads is that token's *border*: the
     parts at its right edge that could still merge, each with the rank that ends it.
 
-    Each state is a dictionary from the next byte to (ids agreed on, next state);
-    under ``None`` it has the ids that follow if the piece ends there.
+    Each state is a dictionary from the next byte to (ids agreed on, next state).
+    Under ``END`` it has the ids that follow if the piece ends there, and under
+    ``PATHS`` the open paths it stands for.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -70,7 +72,7 @@ class Transducer:
                 if rank < self.longer.get(token[:end], NEVER):
                     self.longer[token[:end]] = rank
         self.edges: dict[bytes, tuple[tuple, list]] = {}
-        self.states: dict[frozenset, dict] = {}
+        self.states: dict[tuple, dict] = {}
         self.forget()
 
     def forget(self) -> None:
@@ -78,8 +80,7 @@ class Transducer:
             state.clear()       # states lead to each other in circles, which would keep them alive
         self.made = 0
         self.states = {}
-        self.paths: dict[int, frozenset] = {}
-        self.start = self.state(frozenset({((), (), b"")}))
+        self.start = self.state((((), (), b""),))
 
     def edges_of(self, token: bytes) -> tuple[tuple, list]:
         """The token's border, and the parts at its left edge, each with the rank that ends it."""
@@ -113,19 +114,18 @@ class Transducer:
                      if self.longer.get(part + reading, NEVER) < until
                      or any(self.ranks.get(part + reading[:end], NEVER) < until for end in range(1, len(reading) + 1)))
 
-    def state(self, paths: frozenset) -> dict:
+    def state(self, paths: tuple) -> dict:
         """The state of a set of open paths: (border before the next token, ids pending, bytes read of the next)."""
         found = self.states.get(paths)
         if found is None:
             ends = [pending for _, pending, reading in paths if not reading]
-            found = self.states[paths] = {None: list(ends[0]) if ends else []}
-            self.paths[id(found)] = paths
+            found = self.states[paths] = {END: ends[0] if ends else (), PATHS: paths}
         return found
 
     def step(self, state: dict, byte: int) -> tuple[tuple[int, ...], dict]:
         """Ids agreed on after one more byte, and the next state."""
         paths, one = [], bytes((byte,))
-        for border, pending, reading in self.paths[id(state)]:
+        for border, pending, reading in state[PATHS]:
             longer = reading + one
             if longer in self.longer:
                 paths.append((self.narrow(border, longer) if border else border, pending, longer))
@@ -135,7 +135,7 @@ class Transducer:
         agreed = os.path.commonprefix([pending for _, pending, _ in paths])
         if agreed:
             paths = [(border, pending[len(agreed):], reading) for border, pending, reading in paths]
-        found = state[byte] = agreed, self.state(frozenset(paths))
+        found = state[byte] = agreed, self.state(tuple(paths))
         self.made += 1
         return found
 
@@ -148,7 +148,8 @@ class Transducer:
             agreed, state = state.get(byte) or self.step(state, byte)
             if agreed:
                 out += agreed
-        return out + state[None]
+        out += state[END]
+        return out
 
 
 class Codec:
@@ -195,13 +196,13 @@ def default_rank_file() -> str:
 
 def token_columns(docs: DataFrame, into: str, text: str = "text", rank_file: str | None = None,
                   digests: bool = False) -> DataFrame:
-    """``docs`` with ``into``: the token ids and the decoded text of each row, or only their digests.
+    """``docs`` with ``into``: each text's token ids and whether they decode to it, or digests of both.
 
     The driver reads ``rank_file``; the ranks (about a megabyte) travel with the tasks.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file or default_rank_file())})
     kind = ("n_tokens bigint, ids_sha256 string, decoded_sha256 string" if digests
-            else "n_tokens bigint, ids array<int>, decoded string")
+            else "n_tokens bigint, ids array<int>, exact boolean")
 
     @F.pandas_udf(kind)
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -212,19 +213,33 @@ def token_columns(docs: DataFrame, into: str, text: str = "text", rank_file: str
             rows = []
             for text in batch:
                 ids = codec.encode(text)
-                decoded = decode_stream(codec.decode_bytes(ids))
+                whole = hashlib.sha256()
+                for part in decode_stream(codec.decode_bytes(ids)):
+                    whole.update(part.encode())
                 if digests:
-                    whole = hashlib.sha256()
-                    for part in decoded:
-                        whole.update(part.encode())
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), whole.hexdigest()))
                 else:
-                    rows.append((len(ids) // 4, np.frombuffer(ids, "<i4"), "".join(decoded)))
+                    exact = whole.digest() == hashlib.sha256((text or "").encode()).digest()
+                    rows.append((len(ids) // 4, np.frombuffer(ids, "<i4"), exact))
             yield pd.DataFrame(rows, columns=[part.split()[0] for part in kind.split(", ")])
 
     return docs.withColumn(into, tokens(F.col(text)))
 
 
+def text_of(ids: Column, rank_file: str | None = None) -> Column:
+    """The text that an array of token ids stands for; null for null."""
+    shared = SparkSession.active().sparkContext.broadcast(read_ranks(rank_file or default_rank_file()))
+
+    @F.pandas_udf("string")
+    def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = Codec(shared.value)
+        for batch in batches:
+            yield pd.Series([None if x is None else "".join(decode_stream(codec.decode_bytes(x.astype("<u4").tobytes())))
+                             for x in batch], dtype=object)
+
+    return decoded(ids)
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -232,9 +247,8 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def add_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens``; columns that have these names already give way."""
-    into = free_name(docs, "t")
-    names = [c for c in docs.columns if c.lower() not in ("token_ids", "n_tokens")]
+    """``docs`` with ``token_ids``, ``n_tokens`` and ``exact``; columns that have these names already give way."""
+    into, added = free_name(docs, "t"), {"token_ids": "ids", "n_tokens": "n_tokens", "exact": "exact"}
     return (token_columns(docs, into, rank_file=rank_file)
-            .select(*[F.col(f"`{c}`") for c in names],
-                    F.col(into)["ids"].alias("token_ids"), F.col(into)["n_tokens"].alias("n_tokens")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added],
+                    *[F.col(into)[part].alias(name) for name, part in added.items()]))
