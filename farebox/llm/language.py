@@ -31,7 +31,8 @@ WINDOW = 64                  # bytes the network reads before its state starts a
 HIDDEN = 8                   # state size of each direction
 WINDOWS_PER_LANGUAGE = 400   # bound of the training sample
 MAX_LANGUAGES = 200          # the most frequent labels are learned
-EPOCHS = 10
+MAX_PER_DOCUMENT = 8         # windows taken from one document where documents are few
+STEPS = 140                  # training steps, each over ``batch`` windows
 UNKNOWN = "und"
 LANES = 1024                 # windows run side by side
 
@@ -123,7 +124,7 @@ def gradients(weights: dict, codes: np.ndarray, labels: np.ndarray) -> dict[str,
     return found
 
 
-def train(windows: list[bytes], labels: list[int], languages: int, epochs: int = EPOCHS,
+def train(windows: list[bytes], labels: list[int], languages: int, steps: int = STEPS,
           batch: int = 128, rate: float = 0.02, seed: int = 7) -> dict[str, np.ndarray]:
     """Fit the network to labelled windows of text with Adam."""
     codes = np.zeros((len(windows), WINDOW), np.intp)
@@ -133,16 +134,15 @@ def train(windows: list[bytes], labels: list[int], languages: int, epochs: int =
     wanted, weights, rng = np.asarray(labels), new_weights(languages, seed), np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
     spread = {k: np.zeros_like(v) for k, v in weights.items()}
-    step = 0
-    for epoch in range(epochs):
-        order = rng.permutation(len(windows))
-        for start in range(0, len(order), batch):
-            rows, step = order[start:start + batch], step + 1
-            for k, g in gradients(weights, np.ascontiguousarray(codes[rows].T), wanted[rows]).items():
-                mean[k] += 0.1 * (g - mean[k])
-                spread[k] += 0.01 * (g * g - spread[k])
-                pace = rate * (1 - epoch / epochs) / (1 - 0.9 ** step)
-                weights[k] -= (pace * mean[k] / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)).astype("f4")
+    epochs = -(-steps * batch // len(windows))
+    order = np.concatenate([rng.permutation(len(windows)) for _ in range(epochs)])
+    for step in range(1, steps + 1):
+        rows = order[(step - 1) * batch:step * batch]
+        for k, g in gradients(weights, np.ascontiguousarray(codes[rows].T), wanted[rows]).items():
+            mean[k] += 0.1 * (g - mean[k])
+            spread[k] += 0.01 * (g * g - spread[k])
+            pace = rate * (1 - step / steps) / (1 - 0.9 ** step)
+            weights[k] -= (pace * mean[k] / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-6)).astype("f4")
     return weights
 
 
@@ -178,10 +178,13 @@ def sample_windows(labelled: DataFrame, text: str, lang: str, key: str,
     steps = 1 << 30
     shares = F.create_map(*[F.lit(x) for r in counts
                             for x in (r["lang"], min(steps, int(steps * 1.2 * per_language / r["count"]) + 1))])
+    each = F.create_map(*[F.lit(x) for r in counts
+                          for x in (r["lang"], min(MAX_PER_DOCUMENT, -(-per_language // r["count"])))])
     draw = F.xxhash64(F.col(key), F.lit("windows"))
-    start = F.pmod(F.xxhash64(F.col(key), F.lit("start")),
+    start = F.pmod(F.xxhash64(F.col(key), F.lit("start"), F.col("turn")),
                    F.greatest(F.lit(1), F.char_length(text) - WINDOW + 1)).cast("int") + 1
     rows = (labelled.where(F.pmod(draw, F.lit(steps)) < shares[F.col(lang)])
+            .select(lang, key, text, F.explode(F.sequence(F.lit(1), each[F.col(lang)])).alias("turn"))
             .select(F.col(lang).alias("lang"), F.col(text).substr(start, F.lit(WINDOW)).cast("binary").alias("window"),
                     draw.alias("draw"))
             .orderBy("draw", "lang", "window").limit(2 * per_language * len(counts)).collect())
