@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm.bpe import add_tokens
+from farebox.llm.bpe import with_tokens
 from farebox.llm.decontaminate import drop_contaminated
 from farebox.llm.language import keep_known_languages
 from farebox.llm.scratch import stored
@@ -34,7 +34,7 @@ def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return add_tokens(docs)
+    return with_tokens(docs)
 
 
 STAGES = [

@@ -27,19 +27,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.scratch import free_name
 from farebox.sources.tables import read_table
 
 # Pieces that are encoded by themselves; no token crosses their borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 120_000        # pieces whose tokens are kept; the memory starts afresh beyond
-MAX_STEPS = 220_000          # steps of the transducer kept, likewise
+REMEMBERED = 100_000        # pieces whose tokens are kept; the memory starts afresh beyond
+MAX_STEPS = 160_000          # steps of the transducer kept, likewise
 LONG_PIECE = 64              # longer pieces (rare) are not remembered
 DECODE_TOKENS = 1 << 16      # tokens decoded at a time
+ROWS = 500                   # texts whose tokens a task holds at once
 NEVER = 1 << 62              # after every rank
 END, PATHS = -1, -2          # keys of a state beside its bytes
 
@@ -194,36 +195,42 @@ def default_rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def token_columns(docs: DataFrame, into: str, text: str = "text", rank_file: str | None = None,
-                  digests: bool = False) -> DataFrame:
-    """``docs`` with ``into``: each text's token ids and whether they decode to it, or digests of both.
+def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = None, digests: bool = False) -> DataFrame:
+    """``docs`` with columns for the tokens of each text; columns that have their names already give way.
 
-    The driver reads ``rank_file``; the ranks (about a megabyte) travel with the tasks.
+    Adds ``n_tokens`` with ``token_ids`` and ``exact`` (whether the ids decode to
+    the text), or with ``ids_sha256`` and ``decoded_sha256``.  The driver reads
+    ``rank_file``; the ranks (about a megabyte) travel with the tasks.  Rows are
+    handed on ``ROWS`` at a time, so a task holds the tokens of few texts at once.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file or default_rank_file())})
-    kind = ("n_tokens bigint, ids_sha256 string, decoded_sha256 string" if digests
-            else "n_tokens bigint, ids array<int>, exact boolean")
+    added = {"n_tokens": "long", **({"ids_sha256": "string", "decoded_sha256": "string"} if digests
+                                    else {"token_ids": "array<int>", "exact": "boolean"})}
+    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c == text or c.lower() not in added])
+    kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(),
+             "array<int>": pa.list_(pa.field("element", pa.int32()))}
 
-    @F.pandas_udf(kind)
-    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker process keeps the broadcast value over its tasks, and with it the codec it has built.
         codec = shared.value.get("codec") or shared.value.setdefault("codec", Codec(shared.value["ranks"]))
         for batch in batches:
             gc.freeze()     # spares the collector the transducer's many small objects
-            rows = []
-            for text in batch:
-                ids = codec.encode(text)
-                whole = hashlib.sha256()
-                for part in decode_stream(codec.decode_bytes(ids)):
-                    whole.update(part.encode())
-                if digests:
-                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), whole.hexdigest()))
-                else:
-                    exact = whole.digest() == hashlib.sha256((text or "").encode()).digest()
-                    rows.append((len(ids) // 4, np.frombuffer(ids, "<i4"), exact))
-            yield pd.DataFrame(rows, columns=[part.split()[0] for part in kind.split(", ")])
-
-    return docs.withColumn(into, tokens(F.col(text)))
+            for at in range(0, len(batch), ROWS):
+                part, rows = batch.slice(at, ROWS), []
+                for value in part.column(text):
+                    body = value.as_py() or ""
+                    ids, whole = codec.encode(body), hashlib.sha256()
+                    for piece in decode_stream(codec.decode_bytes(ids)):
+                        whole.update(piece.encode())
+                    rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), whole.hexdigest()) if digests else
+                                (len(ids) // 4, np.frombuffer(ids, "<i4"), whole.digest() == hashlib.sha256(body.encode()).digest()))
+                new = [pa.array(column, kinds[kind]) for column, kind in zip(zip(*rows), added.values())]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
+
+    schema = docs.schema
+    for name, kind in added.items():
+        schema = schema.add(name, kind)
+    return docs.mapInArrow(add, schema)
 
 
 def text_of(ids: Column, rank_file: str | None = None) -> Column:
@@ -243,12 +250,4 @@ def text_of(ids: Column, rank_file: str | None = None) -> Column:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_columns(docs, "t", digests=True).select("doc_id", "t.*")
-
-
-def add_tokens(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids``, ``n_tokens`` and ``exact``; columns that have these names already give way."""
-    into, added = free_name(docs, "t"), {"token_ids": "ids", "n_tokens": "n_tokens", "exact": "exact"}
-    return (token_columns(docs, into, rank_file=rank_file)
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in added],
-                    *[F.col(into)[part].alias(name) for name, part in added.items()]))
+    return with_tokens(docs, digests=True).drop("text")

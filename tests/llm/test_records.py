@@ -74,7 +74,7 @@ def test_decoding_in_chunks_that_cut_characters():
 
 def test_token_columns(spark):
     docs = spark.createDataFrame([(1, "one two", 7), (2, None, 7)], "doc_id long, text string, n_tokens int")
-    added = bpe.add_tokens(docs)
+    added = bpe.with_tokens(docs)
     rows = added.select("*", bpe.text_of(added["token_ids"]).alias("again")).orderBy("doc_id").collect()
     assert [(r["n_tokens"], r["exact"], r["again"]) for r in rows] == [(2, True, "one two"), (0, True, "")]
 
