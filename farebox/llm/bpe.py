@@ -31,6 +31,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.sources.tables import read_table
 
@@ -227,10 +228,8 @@ def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = Non
                 new = [pa.array(column, kinds[kind]) for column, kind in zip(zip(*rows), added.values())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
 
-    schema = docs.schema
-    for name, kind in added.items():
-        schema = schema.add(name, kind)
-    return docs.mapInArrow(add, schema)
+    new_fields = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items())).fields
+    return docs.mapInArrow(add, StructType([*docs.schema.fields, *new_fields]))
 
 
 def text_of(ids: Column, rank_file: str | None = None) -> Column:
