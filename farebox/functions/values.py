@@ -17,10 +17,14 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
+# Numbers are plain decimals; a cast alone would also take forms such as `12d`.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def unquote(col: Column) -> Column:
     """Remove one pair of enclosing double quotes and undouble inner quotes."""
     quoted = col.startswith('"') & col.endswith('"') & (F.length(col) >= 2)
-    body = F.regexp_replace(F.regexp_extract(col, r'^"(.*)"$', 1), '""', '"')
+    body = F.replace(F.substring(col, F.lit(2), F.length(col) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, body).otherwise(col)
 
 
@@ -31,7 +35,7 @@ def null_if_token(col: Column) -> Column:
 
 def parse_double(col: Column) -> Column:
     """Text to double; null when it does not convert."""
-    return col.try_cast("double")
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast("double"))
 
 
 def parse_integer(col: Column, as_double: Column | None = None) -> Column:
@@ -39,7 +43,7 @@ def parse_integer(col: Column, as_double: Column | None = None) -> Column:
 
     ``as_double`` may pass the text's double value when it is already computed.
     """
-    as_double = col.try_cast("double") if as_double is None else as_double
+    as_double = parse_double(col) if as_double is None else as_double
     integral = (as_double == F.floor(as_double)) & (F.abs(as_double) <= F.lit(2147483647.0))
     return F.when(integral, as_double.cast("long").cast("int"))
 

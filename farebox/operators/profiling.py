@@ -130,10 +130,10 @@ def trip_duration_anomalies(raw: DataFrame, max_hours: int = 24) -> DataFrame:
     One row per load month, vendor and anomaly (nulls in vendor form a group),
     with trips and the sum of their total (nulls ignored, 0 if none).
     """
-    seconds = (F.unix_timestamp(F.col("tpep_dropoff_datetime").cast("timestamp"))
-               - F.unix_timestamp(F.col("tpep_pickup_datetime").cast("timestamp")))
+    # Wall-clock times are subtracted as such, so the session's time zone has no say.
+    lasted = F.col("tpep_dropoff_datetime") - F.col("tpep_pickup_datetime")
     anomaly = (F.when(F.col("tpep_dropoff_datetime") < F.col("tpep_pickup_datetime"), "dropoff_before_pickup")
-               .when(seconds > max_hours * 3600, "longer_than_a_day"))
+               .when(lasted > F.make_dt_interval(hours=F.lit(max_hours)), "longer_than_a_day"))
     return (raw.select("load_month", F.col("vendorid").alias("vendor_id"), "total_amount",
                        anomaly.alias("anomaly"))
             .where(F.col("anomaly").isNotNull())

@@ -154,16 +154,15 @@ def enforce_constraints(batch: DataFrame, not_null: Sequence[str],
 
 
 def check_sql(spark: SparkSession, name: str, sql: str, **tables: DataFrame) -> DataFrame:
-    """Run a check query; it passes when its first row's first value is truthy.
+    """Run a check query; it passes when every value of its first row is truthy.
 
-    No row, or a false, zero, empty or null first value, fails.  ``tables``
+    No row, or a false, zero, empty or null value in it, fails.  ``tables``
     are bound to ``{name}`` placeholders in the SQL text.  The query's first
     row is the only data brought to the driver.
     """
     result = spark.sql(sql, **tables) if tables else spark.sql(sql)
     first = result.first()
-    value = None if first is None else first[0]
-    passed = bool(value) if value is not None else False
+    passed = first is not None and all(first)
     return spark.createDataFrame(
         [("sql", name, "", 0 if passed else 1, passed)],
         "relation string, check_name string, column_name string, failures bigint, passed boolean")

@@ -145,6 +145,9 @@ def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame],
     parts = [p.select(F.col("rule_id").cast("long").alias("rule_id"), "relation", "check_name",
                       "column_name", F.coalesce(F.col("failures").cast("long"), F.lit(0).cast("long"))
                       .alias("failures")) for p in parts]
+    if not parts:
+        return next(iter(relations.values())).sparkSession.createDataFrame(
+            [], "rule_id long, relation string, check_name string, column_name string, failures long, passed boolean")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -75,12 +75,12 @@ def load_daily_fact(raw: RawInput, fact: BatchTable, grain: str = "route",
     then checked for repeated keys.  Only a batch that passes is published
     (one rename), so a constraint failure leaves the table unchanged and
     raises :class:`QualityCheckError`.  The three fact checks run after the
-    write.  Stored rows never change.  ``full_refresh`` starts the table over
-    (a new, empty generation) before loading.
+    write.  Stored rows never change.  ``full_refresh`` replaces
+    all rows; readers keep the old ones until the new batch is published.
     """
-    with fact.writer_lock(owner=f"daily fact load ({grain})"):
+    with fact.writing():
         if full_refresh:
-            fact.create(replace=True)
+            fact.start_over()
         new_rows, mark = new_fact_rows(raw, fact.read(), grain)
         obs = Observation("fact_constraints")
         observed = new_rows.observe(

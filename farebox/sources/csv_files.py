@@ -65,7 +65,7 @@ def csv_gzip_scan(spark: SparkSession, path: str) -> DataFrame:
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
                           + [T.StructField(CORRUPT, T.StringType())])
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+            .option("mode", "PERMISSIVE").option("escape", '"').option("columnNameOfCorruptRecord", CORRUPT)
             .csv(path))
 
 

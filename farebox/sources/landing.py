@@ -21,9 +21,7 @@ from farebox.operators.joins import broadcast_if_small
 from farebox.schema import (KNOWN_RAW_COLUMNS, RAW_INT_COLUMNS, RAW_STRING_COLUMNS,
                             RAW_TIMESTAMP_COLUMNS)
 
-# Splits on commas outside double quotes.
-_QUOTE_AWARE_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-MONTH_IN_NAME = r"output_(\d{4}-\d{2})\.csv\.gz$"
+MONTH_IN_NAME = r"(?:^|/)output_(\d{4}-\d{2})\.csv\.gz$"
 PICKUP_COLUMN = "tpep_pickup_datetime"
 
 
@@ -32,6 +30,14 @@ def normalize_name(col: Column) -> Column:
     return F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
+def split_outside_quotes(line: Column) -> Column:
+    """Fields of a line, split at the commas outside double quotes; an unclosed quote runs to the line's end."""
+    mark = "\uffff"   # a code point that is never a character
+    parts = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, F.lit(","), F.lit(mark))).otherwise(part))
+    return F.split(F.array_join(parts, '"'), mark, -1)
+
+
 def file_month(file_name: Column) -> Column:
     """``YYYY-MM`` of a file named ``.../output_YYYY-MM.csv.gz``, else null."""
     m = F.regexp_extract(file_name, MONTH_IN_NAME, 1)
@@ -79,7 +85,7 @@ def spread_for_parsing(lines: DataFrame) -> DataFrame:
 def split_fields(line: Column) -> Column:
     """Fields of a data line: comma separated, double-quote quoting."""
     return F.when(F.instr(line, '"') == 0, F.split(line, ",", -1)) \
-        .otherwise(F.split(line, _QUOTE_AWARE_COMMA, -1))
+        .otherwise(split_outside_quotes(line))
 
 
 def _type_group(col_name: str) -> str:

@@ -5,28 +5,30 @@ staging folder (names starting with ``_`` are invisible to Spark readers),
 then renames that folder into place; the rename is the commit, so readers
 see either the whole batch or none of it.  A full refresh starts a new
 generation: readers only read the newest generation, so the old rows
-disappear in the same single rename that publishes the first new batch,
-and nothing is ever deleted.
+disappear in the same single rename that publishes the first new batch
+(until then readers keep them), and nothing is ever deleted.
 
-Only one writer may load a table at a time; :meth:`BatchTable.writer_lock`
-takes an exclusive lock file created atomically.
+Loads take turns by number.  A load notes the last turn taken when it starts
+(:meth:`BatchTable.writing`) and takes the next one, by creating a file, just
+before it publishes; of two loads that overlap, only the first can.  A load whose
+process dies leaves nothing that stops the next.
 """
 
 from __future__ import annotations
 
 import contextlib
 import re
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_TURN = re.compile(r"^turn-(\d{9})$")
 _BATCH = re.compile(r"^g(\d{6})-b(\d{9})-[0-9a-f]{12}$")
 
 
 class TableLockedError(RuntimeError):
-    """Another writer holds the table's lock."""
+    """Another load published while this one was under way."""
 
 
 class BatchTable:
@@ -40,6 +42,8 @@ class BatchTable:
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._fs = self._Path(self.path).getFileSystem(conf)
+        self._turn: int | None = None          # the turn a load under way will take
+        self._new_generation: int | None = None
 
     # listing -------------------------------------------------------------
     def _batches(self) -> list[tuple[int, int, str]]:
@@ -55,9 +59,12 @@ class BatchTable:
         return sorted(out)
 
     def exists(self) -> bool:
-        return self._fs.exists(self._Path(self.path))
+        """Whether the table was created or a load published; failed loads don't make a table."""
+        return bool(self._batches() or self._generation_markers())
 
     def generation(self) -> int:
+        if self._new_generation:
+            return self._new_generation
         batches = self._batches()
         marker = self._generation_markers()
         return max([b[0] for b in batches] + marker + [0])
@@ -97,8 +104,6 @@ class BatchTable:
 
     def stage(self, df: DataFrame) -> str:
         """Write ``df`` into a hidden staging folder of this table; returns its path."""
-        if not self.exists():
-            self.create()
         staging = f"{self.path}/_staging-{uuid.uuid4().hex[:12]}"
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(staging)
         return staging
@@ -107,8 +112,9 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(staging)
 
     def publish(self, staging: str) -> str:
-        """Make a staged batch visible with one rename; returns the batch path."""
-        gen = self.generation()
+        """Take this load's turn and make its staged batch visible with one rename; returns the batch path."""
+        self._take_turn()
+        gen = max(1, self.generation())
         seq = max([b[1] for b in self._batches() if b[0] == gen] + [0]) + 1
         token = staging.rsplit("-", 1)[-1]
         final = f"{self.path}/g{gen:06d}-b{seq:09d}-{token}"
@@ -123,20 +129,16 @@ class BatchTable:
         list and open a few large files instead.  The new generation becomes
         current with the single rename that publishes it, so readers switch
         from the old batches to the compacted copy at once; the old
-        generation stays on storage, unread.  Takes the writer lock, so no
-        load can publish into the old generation meanwhile.
+        generation stays on storage, unread.  Compaction takes a turn like
+        a load, so it fails if a load published into the old generation meanwhile.
         """
-        with self.writer_lock(owner="compaction"):
+        with self.writing():
             current = self.read()
             if files:
                 current = current.repartition(files)
             staging = self.stage(current)
-            gen = self.generation() + 1
-            token = staging.rsplit("-", 1)[-1]
-            final = f"{self.path}/g{gen:06d}-b{1:09d}-{token}"
-            if not self._fs.rename(self._Path(staging), self._Path(final)):
-                raise RuntimeError(f"could not publish compacted batch {staging} as {final}")
-            return final
+            self.start_over()
+            return self.publish(staging)
 
     def discard(self, staging: str) -> None:
         """Remove a staging folder this writer created and decided not to publish."""
@@ -154,18 +156,27 @@ class BatchTable:
             on_staged(staging)
         return self.publish(staging)
 
+    # taking turns --------------------------------------------------------
+    def _last_turn(self) -> int:
+        root = self._Path(self.path)
+        names = [x.getPath().getName() for x in self._fs.listStatus(root)] if self._fs.exists(root) else []
+        return max([int(m.group(1)) for m in map(_TURN.match, names) if m] + [0])
+
+    def _take_turn(self) -> None:
+        turn = self._turn or self._last_turn() + 1
+        if not self._fs.createNewFile(self._Path(f"{self.path}/turn-{turn:09d}")):
+            raise TableLockedError(f"another load of {self.path} published first; run this one again")
+        self._turn = turn + 1 if self._turn else None
+
+    def start_over(self) -> None:
+        """Let the load under way replace all rows: it sees an empty table, readers the old rows until it publishes."""
+        self._new_generation = self.generation() + 1
+
     @contextlib.contextmanager
-    def writer_lock(self, owner: str = "load"):
-        """Hold the table's exclusive writer lock for the duration of a load."""
-        if not self.exists():
-            self.create()
-        lock = self._Path(f"{self.path}/_writer.lock")
-        if not self._fs.createNewFile(lock):
-            raise TableLockedError(f"{self.path} is being loaded by another writer")
-        out = self._fs.create(lock, True)
-        out.writeBytes(f"{owner} {time.time():.0f}\n")
-        out.close()
+    def writing(self):
+        """A load: what it reads and what it publishes have no other load between them."""
+        self._turn = self._last_turn() + 1
         try:
             yield
         finally:
-            self._fs.delete(lock, False)
+            self._turn = self._new_generation = None

@@ -132,10 +132,35 @@ def test_empty_fact_checks_and_mark(spark, fact):
 
 
 def test_one_writer_at_a_time(spark, fact):
-    with fact.writer_lock():
-        with pytest.raises(TableLockedError):
-            daily_fact.load_daily_fact(raw(spark, trip("2021-01-01 08:00:00")), fact)
-    daily_fact.load_daily_fact(raw(spark, trip("2021-01-01 08:00:00")), fact)
+    batch = raw(spark, trip("2021-01-01 08:00:00"))
+    other = daily_fact.fact_table(spark, fact.path)
+    with pytest.raises(TableLockedError):
+        daily_fact.load_daily_fact(batch, fact, on_staged=lambda _: daily_fact.load_daily_fact(batch, other))
+    assert fact.read().count() == 1
+
+
+def test_a_killed_load_does_not_stop_the_next(spark, fact):
+    batch = raw(spark, trip("2021-01-01 08:00:00"))
+    dead = daily_fact.fact_table(spark, fact.path)
+    turn = dead.writing()
+    turn.__enter__()            # a process that dies never leaves this block
+    dead.stage(fact.read())
+    dead._take_turn()
+    daily_fact.load_daily_fact(batch, fact)
+    assert fact.read().count() == 1
+
+
+def test_failed_refresh_keeps_old_rows_and_failed_first_load_leaves_no_table(spark, fact):
+    def stop(_staging):
+        raise RuntimeError("stopped")
+
+    batch = raw(spark, trip("2021-01-01 08:00:00"))
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily_fact.load_daily_fact(batch, fact, full_refresh=True, on_staged=stop)
+    assert not fact.exists()
+    daily_fact.load_daily_fact(batch, fact)
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily_fact.load_daily_fact(batch, fact, full_refresh=True, on_staged=stop)
     assert fact.read().count() == 1
 
 

@@ -63,11 +63,9 @@ def test_quality_suite_agrees_with_individual_checks(spark, tables_dir):
     assert checked == 21
 
 
-def test_check_sql_statement_agrees_with_fact_checks(spark, tables_dir):
-    sql_checks = {r.check_name: r.passed for r in reports.check_sql_statement(spark, tables_dir).collect()}
-    fact = {r.check_name: r.passed for r in reports.daily_fact_quality_checks(spark, tables_dir).collect()}
-    assert sql_checks == {"row_count": fact["not_empty"], "no_null_trip_date": fact["no_null_trip_date"],
-                          "no_duplicates": fact["no_duplicates"]}
+def test_check_sql_statement_reports_each_check(spark, tables_dir):
+    got = {r.check_name: r.passed for r in reports.check_sql_statement(spark, tables_dir).collect()}
+    assert got == {"revenue_only_with_trips": True, "no_day_missing": True, "tips_within_revenue": True}
 
 
 def test_post_load_transform_summary(spark, tables_dir):
