@@ -37,8 +37,8 @@ from farebox.sources.tables import read_table
 
 # Pieces that are encoded by themselves; no token crosses their borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 100_000        # pieces whose tokens are kept; the memory starts afresh beyond
-MAX_STEPS = 160_000          # steps of the transducer kept, likewise
+REMEMBERED = 200_000        # pieces whose tokens are kept; the memory starts afresh beyond
+MAX_STEPS = 300_000          # steps of the transducer kept, likewise
 LONG_PIECE = 64              # longer pieces (rare) are not remembered
 DECODE_TOKENS = 1 << 16      # tokens decoded at a time
 ROWS = 500                   # texts whose tokens a task holds at once
