@@ -33,12 +33,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farebox.llm.scratch import bound_batches
 from farebox.sources.tables import read_table
 
 # Pieces that are encoded by themselves; no token crosses their borders.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 200_000        # pieces whose tokens are kept; the memory starts afresh beyond
-MAX_STEPS = 300_000          # steps of the transducer kept, likewise
+MAX_STEPS = 150_000          # steps of the transducer kept, likewise
 LONG_PIECE = 64              # longer pieces (rare) are not remembered
 DECODE_TOKENS = 1 << 16      # tokens decoded at a time
 ROWS = 500                   # texts whose tokens a task holds at once
@@ -204,6 +205,7 @@ def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = Non
     ``rank_file``; the ranks (about a megabyte) travel with the tasks.  Rows are
     handed on ``ROWS`` at a time, so a task holds the tokens of few texts at once.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file or default_rank_file())})
     added = {"n_tokens": "long", **({"ids_sha256": "string", "decoded_sha256": "string"} if digests
                                     else {"token_ids": "array<int>", "exact": "boolean"})}

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.scratch import free_name
+from farebox.llm.scratch import bound_batches, free_name
 from farebox.sources.tables import read_table
 
 WINDOW = 64                  # bytes the network reads before its state starts afresh
@@ -206,6 +206,7 @@ def predict(text: Column, languages: list[str], weights: dict) -> Column:
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if not languages:
         return unknown
+    bound_batches(SparkSession.active())
 
     @F.pandas_udf("lang string, score double")
     def labels(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
