@@ -78,9 +78,13 @@ class Transducer:
         self.states: dict[tuple, dict] = {}
         self.forget()
 
-    def forget(self) -> None:
+    def __del__(self):
         for state in self.states.values():
             state.clear()       # states lead to each other in circles, which would keep them alive
+
+    def forget(self) -> None:
+        for state in self.states.values():
+            state.clear()
         self.made = 0
         self.states = {}
         self.start = self.state((((), (), b""),))
@@ -229,6 +233,7 @@ def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = Non
                                 (len(ids) // 4, np.frombuffer(ids, "<i4"), whole.digest() == hashlib.sha256(body.encode()).digest()))
                 new = [pa.array(column, kinds[kind]) for column, kind in zip(zip(*rows), added.values())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
+        gc.unfreeze()       # the worker process goes on to other work, which may need this memory
 
     new_fields = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in added.items())).fields
     return docs.mapInArrow(add, StructType([*docs.schema.fields, *new_fields]))

@@ -66,6 +66,15 @@ def test_tokens_match_the_reference_encoder(ranks):
         assert "".join(bpe.decode_stream(codec.decode_bytes(ids))) == text
 
 
+def test_a_dropped_encoder_frees_its_states(ranks):
+    codec = bpe.Codec(ranks)
+    codec.encode("some words to read")
+    start = codec.transducer.start
+    assert start
+    del codec
+    assert not start
+
+
 def test_decoding_in_chunks_that_cut_characters():
     data = "né漢🙂".encode()
     assert "".join(bpe.decode_stream(data[i:i + 1] for i in range(len(data)))) == "né漢🙂"
