@@ -86,10 +86,16 @@ def spanning_forest(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def long_list_links(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links within one sorted posting list, found by flipping up to ``MAX_BITS`` of the bits that vary in it."""
+    """Links that connect one posting list, found by flipping up to ``MAX_BITS`` of the bits that vary in it.
+
+    Members come in any order.  Where many are close to each other, links found so
+    far shrink to their spanning forest.
+    """
+    order = np.argsort(members)
+    members = members[order]
     varying = int(np.bitwise_or.reduce(members ^ members[0]))
     bits = [np.uint64(1 << i) for i in range(64) if varying >> i & 1]
-    left, right = [], []
+    left, right, held = [], [], 0
     for flips in range(1, MAX_BITS + 1):
         for chosen in combinations(bits, flips):
             wanted = members ^ np.bitwise_or.reduce(chosen)
@@ -97,11 +103,15 @@ def long_list_links(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             here = np.flatnonzero((members[at] == wanted) & (wanted > members))
             left.append(here)
             right.append(at[here])
-    return np.concatenate(left), np.concatenate(right)
+            held += len(here)
+            if held > 16 * len(members):
+                root = spanning_forest(len(members), np.concatenate(left), np.concatenate(right))
+                left, right, held = [np.arange(len(members))], [root], len(members)
+    return order[np.concatenate(left)], order[np.concatenate(right)]
 
 
 def links_in_lists(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Verified links between members of the same posting list; rows are sorted by key, then member."""
+    """Verified links between members of the same posting list; rows are sorted by key."""
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     sizes = np.diff(np.r_[starts, len(keys)])
     left, right = [], []

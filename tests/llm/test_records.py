@@ -31,7 +31,7 @@ def test_links_match_a_comparison_of_all_pairs(spark, monkeypatch, long_list):
     centres = [rng.getrandbits(64) for _ in range(6)] + [0, (1 << 64) - 1]
     prints = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 4))) for c in centres for _ in range(12)})
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    frame = spark.createDataFrame([(f,) for f in signed], "f long")
+    frame = spark.createDataFrame([(f,) for f in rng.sample(signed, len(signed))], "f long")
     roots = {r["f"]: r["root"] for r in simhash.components(simhash.fingerprint_links(frame)).collect()}
     groups = {}
     for f, g in zip(signed, plain_groups(prints)):
@@ -40,6 +40,16 @@ def test_links_match_a_comparison_of_all_pairs(spark, monkeypatch, long_list):
     assert len({min(x) for x in groups.values()}) == len(groups)
 
 
+def test_long_lists_link_members_in_any_order():
+    rng = random.Random(3)
+    members = np.array(rng.sample(range(1 << 63, (1 << 63) + (1 << 12)), 600) + rng.sample(range(1 << 12), 600), np.uint64)
+    rng.shuffle(members)
+    near = np.bitwise_count(members[:, None] ^ members[None, :]) <= simhash.MAX_BITS
+    expected = simhash.spanning_forest(len(members), *np.nonzero(near))
+    found = simhash.spanning_forest(len(members), *simhash.long_list_links(members))
+    assert found.tolist() == expected.tolist()
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"word{i}" for i in range(200))
     rows = [(5, text, "x"), (3, text, "y"), (3, text, "y"), (None, text, "z"), (9, None, "n"), (8, "", "n"), (7, "other words", "o")]
