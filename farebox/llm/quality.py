@@ -13,8 +13,10 @@ combine before any shuffle, so a source with a third of the corpus is no burden.
 Everything is built from DataFrame functions.
 
 Defined results: a null text has no words and fails the base rules.  Missing
-languages or sources form groups like any other.  Groups of fewer than
-``MIN_GROUP`` documents reject nothing beyond the base rules.
+languages or sources form groups like any other.  A group of fewer than
+``MIN_GROUP`` documents that pass the base rules says too little about its kind:
+its texts are compared with all of their language, and where those are too few as
+well, with the whole corpus, however small that is.
 """
 
 from __future__ import annotations
@@ -43,7 +45,14 @@ VECTOR = {
     "repetition": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
 }
 _AXES = list(VECTOR)
-_GROUP = ["lang_group", "source_group"]
+
+# What a text is compared with, and the least number of documents there; the first that suffices counts.
+KINDS = (
+    (["lang_group", "source_group"], MIN_GROUP),
+    (["lang_group"], MIN_GROUP),
+    (["corpus"], 1),
+)
+_KEYS = ["lang_group", "source_group", "corpus"]
 
 
 # Statistics of a text --------------------------------------------------------
@@ -80,7 +89,16 @@ def text_statistics(docs: DataFrame, columns: list[str], text: str = "text") ->
 
 # Minimum covariance determinant ------------------------------------------------
 
-def with_factor(moments: DataFrame) -> DataFrame:
+def with_group(vectors: DataFrame, table: DataFrame, group: list[str]) -> DataFrame:
+    """``vectors`` with their group's row of ``table``, if it has one.
+
+    Sources can be many.  Languages are few, and their rows go to every task, so
+    that the texts of one need not meet in one place.
+    """
+    return vectors.join(table if "source_group" in group else F.broadcast(table), group, "left")
+
+
+def with_factor(moments: DataFrame, group: list[str]) -> DataFrame:
     """Per group the centre and the Cholesky factor of the covariance, with the least spreads added."""
     out = moments
     for i, a in enumerate(_AXES):
@@ -89,52 +107,60 @@ def with_factor(moments: DataFrame) -> DataFrame:
             for c in _AXES[:j]:
                 rest = rest - F.col(f"f_{a}_{c}") * F.col(f"f_{b}_{c}")
             out = out.withColumn(f"f_{a}_{b}", F.sqrt(rest) if i == j else rest / F.col(f"f_{b}_{b}"))
-    return out.select(*_GROUP, "members", *[f"mean_{a}" for a in _AXES],
+    return out.select(*group, *[f"mean_{a}" for a in _AXES],
                       *[f"f_{a}_{b}" for i, a in enumerate(_AXES) for b in _AXES[:i + 1]])
 
 
-def with_distance(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
-    """Each vector's squared Mahalanobis distance from its group's centre; null in small groups."""
-    out = vectors.join(estimate, _GROUP, "left")
+def with_distance(vectors: DataFrame, estimate: DataFrame, group: list[str], into: str = "distance") -> DataFrame:
+    """Each vector's squared Mahalanobis distance from its group's centre; null where the group has no estimate."""
+    out = with_group(vectors, estimate, group)
     for i, a in enumerate(_AXES):
         rest = F.col(a) - F.col(f"mean_{a}")
         for b in _AXES[:i]:
             rest = rest - F.col(f"f_{a}_{b}") * F.col(f"z_{b}")
         out = out.withColumn(f"z_{a}", rest / F.col(f"f_{a}_{a}"))
     distance = sum((F.col(f"z_{a}") * F.col(f"z_{a}") for a in _AXES[1:]), F.col(f"z_{_AXES[0]}") * F.col(f"z_{_AXES[0]}"))
-    return out.select(*vectors.columns, F.when(F.col("members") >= MIN_GROUP, distance).alias("distance"))
+    return out.select(*vectors.columns, distance.alias(into))
 
 
-def central_estimate(vectors: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Minimum-covariance-determinant centre and spread of each group of ``vectors``."""
-    quartiles = vectors.groupBy(*_GROUP).agg(
+def central_estimate(vectors: DataFrame, group: list[str], least: int = MIN_GROUP, steps: int = STEPS) -> DataFrame:
+    """Minimum-covariance-determinant centre and spread of each group of at least ``least`` ``vectors``."""
+    quartiles = vectors.groupBy(*group).agg(
         F.count("*").alias("members"), *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(a) for a in _AXES])
     spread = lambda a: F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, F.lit(2.0))
-    estimate = stored(with_factor(quartiles.select(
-        *_GROUP, "members", *[F.col(a)[1].alias(f"mean_{a}") for a in _AXES],
+    estimate = stored(with_factor(quartiles.where(F.col("members") >= least).select(
+        *group, *[F.col(a)[1].alias(f"mean_{a}") for a in _AXES],
         *[(spread(a) if a == b else F.lit(0.0)).alias(f"cov_{b}_{a}")
-          for i, a in enumerate(_AXES) for b in _AXES[:i + 1]])), "centre")
+          for i, a in enumerate(_AXES) for b in _AXES[:i + 1]]), group), "centre")
     for _ in range(steps):
-        measured = with_distance(vectors, estimate).where("distance IS NOT NULL")
-        reach = measured.groupBy(*_GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"),
-                                              F.count("*").alias("members"))
-        core = measured.join(reach, _GROUP).where("distance <= reach")
-        estimate = stored(with_factor(core.groupBy(*_GROUP).agg(
-            F.max("members").alias("members"), *[F.avg(a).alias(f"mean_{a}") for a in _AXES],
-            *[F.covar_pop(b, a).alias(f"cov_{b}_{a}") for i, a in enumerate(_AXES) for b in _AXES[:i + 1]])), "centre")
+        measured = with_distance(vectors, estimate, group).where("distance IS NOT NULL")
+        reach = measured.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
+        core = with_group(measured, reach, group).where("distance <= reach")
+        estimate = stored(with_factor(core.groupBy(*group).agg(
+            *[F.avg(a).alias(f"mean_{a}") for a in _AXES],
+            *[F.covar_pop(b, a).alias(f"cov_{b}_{a}") for i, a in enumerate(_AXES) for b in _AXES[:i + 1]]), group), "centre")
     return estimate
 
 
 def judge_quality(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of each document with its statistics, ``base_failed`` and ``kept``."""
     counted = text_statistics(docs.withColumns({"lang_group": F.coalesce("lang", F.lit("")),
-                                                "source_group": F.coalesce("source", F.lit(""))}), [*columns, *_GROUP])
+                                                "source_group": F.coalesce("source", F.lit("")),
+                                                "corpus": F.lit(0)}), [*columns, *_KEYS])
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     vectors = stored(counted.select("*", failed.alias("base_failed"),
                                     *[F.expr(formula).alias(a) for a, (formula, _) in VECTOR.items()]), "statistics")
-    estimate = central_estimate(vectors.where(~F.col("base_failed")).select(*_GROUP, *_AXES))
-    usual = F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))
-    return with_distance(vectors, estimate).withColumn("kept", ~F.col("base_failed") & usual)
+    passed = vectors.where(~F.col("base_failed")).select(*_KEYS, *_AXES)
+    judged, waiting, distances = vectors, passed.select(*_KEYS).distinct(), []
+    for group, least in KINDS:
+        estimate = central_estimate(passed, group, least)
+        distances.append(f"distance_{len(distances)}")
+        judged = with_distance(judged, estimate, group, distances[-1])
+        waiting = waiting.join(estimate, group, "left_anti")
+        if waiting.isEmpty():
+            break
+    return (judged.withColumn("distance", F.coalesce(*distances)).drop(*distances)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

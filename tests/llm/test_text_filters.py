@@ -106,6 +106,18 @@ def test_outliers_are_rejected_and_their_neighbours_kept(spark):
     assert len(rows) == 83 and not [r for r in rows if r["doc_id"] == 100][0]["base_failed"]
 
 
+def test_outliers_of_small_sources_and_languages_are_rejected(spark):
+    text = lambda i, sign="": " ".join(f"{w}{i % 7}{sign}" for w in WORDS[:40 + i % 9])
+    plain = [(i, text(i), "en", f"s{i % 20}") for i in range(80)] + [(90, text(1), "fr", "s1")]
+    noisy = [(100, text(2, "###$$$"), "en", "s1"), (101, text(3, "###$$$"), "fr", "s2"), (102, text(4, "###$$$"), None, None)]
+    columns = "doc_id long, text string, lang string, source string"
+    rows = quality.judge_quality(spark.createDataFrame(plain + noisy, columns), ["doc_id"]).collect()
+    assert {r["doc_id"] for r in rows if not r["kept"]} == {100, 101, 102}
+    assert len(rows) == 84 and not any(r["distance"] is None or r["base_failed"] for r in rows)
+    alone = quality.judge_quality(spark.createDataFrame(plain[:1], columns), ["doc_id"]).collect()
+    assert [r["kept"] for r in alone] == [True]
+
+
 def test_url_rules(spark, monkeypatch):
     rules = [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("a.example.net", "/", "block"), ("org", "", "allow"),
              ("org", "", "block")]
