@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.dates import month_label
 from farebox.functions.numbers import count_rows, sum_or_zero
+from farebox.operators.joins import broadcast_if_small
 from farebox.operators.staging import valid_trip_condition
 from farebox.schema import ROUTE_KEY, STG_VALID_COLUMNS
 
@@ -36,12 +37,47 @@ def raw_null_profile(raw: DataFrame, group_col: str = "load_month") -> DataFrame
              F.col("nulls").cast("long").alias("nulls"), F.col("nans").cast("long").alias("nans"))
 
 
+def rows_of_hashes(rows: DataFrame, columns: list[str], *counts: Column, where: Column) -> DataFrame:
+    """The rows whose hash over ``columns`` meets ``where``, a condition on ``counts`` per hash.
+
+    Only hashes cross the shuffle to be counted.  Different rows can share one, so
+    callers compare the few rows that are left in full.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    # Hashing passes over nulls, so where they are counts as a value of its own.
+    hashed = rows.withColumn("__hash", F.xxhash64(*values, *[v.isNull() for v in values]))
+    wanted = hashed.groupBy("__hash").agg(*counts).where(where).select("__hash")
+    return hashed.join(broadcast_if_small(wanted), "__hash", "left_semi").drop("__hash")
+
+
 def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
     """Distinct rows occurring more than once, every column equal (null = null, NaN = NaN)."""
-    return (raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(count_rows().alias("copies"))
+    likely = rows_of_hashes(raw, raw.columns, count_rows().alias("n"), where=F.col("n") > 1)
+    return (likely.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(count_rows().alias("copies"))
             .where(F.col("copies") > 1))
 
 
+def audit_rows(files: DataFrame, table: DataFrame) -> DataFrame:
+    """Distinct rows that the landed files and the stored table hold a different number of times.
+
+    ``file_copies`` and ``table_copies`` count each side.  Rows are equal as in
+    :func:`exact_duplicate_rows`.  Of two equal sides, only hashes are ever shuffled.
+    """
+    columns = files.columns
+    both = files.withColumn("__side", F.lit(1)).unionByName(table.select(*columns).withColumn("__side", F.lit(-1)))
+    differing = rows_of_hashes(both, columns, F.sum("__side").alias("more"), where=F.col("more") != 0)
+    return differing.groupBy(*columns).agg(
+        F.count_if(F.col("__side") == 1).alias("file_copies"),
+        F.count_if(F.col("__side") == -1).alias("table_copies")).where("file_copies <> table_copies")
+
+
+def payment_type_mix(raw: DataFrame) -> DataFrame:
+    """Rows, share of the month's rows and revenue per load month and payment type."""
+    groups = raw.groupBy("load_month", "payment_type").agg(count_rows().alias("trips"), sum_or_zero("total_amount").alias("revenue"))
+    month = F.sum("trips").over(Window.partitionBy("load_month"))
+    return groups.select("load_month", "payment_type", "trips", (F.col("trips") / month).alias("trip_share"), "revenue")
+
+
 def load_month_mismatch(raw: DataFrame) -> DataFrame:
     """Raw trips whose pickup month differs from their load month (null pickup differs)."""
     pickup_month = month_label("tpep_pickup_datetime")

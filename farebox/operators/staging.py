@@ -8,6 +8,10 @@ filters and the column list into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -80,6 +84,18 @@ def stage_valid_trips(raw: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def picked_up_on(days: Iterable[dt.date], pickup: str = "tpep_pickup_datetime") -> Column:
+    """True for pickups on any of ``days``; neighbouring days form one range, which the scan can filter by."""
+    ranges: list[list[dt.date]] = []
+    for day in sorted(days):
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] = day + dt.timedelta(1)
+        else:
+            ranges.append([day, day + dt.timedelta(1)])
+    within = [(F.col(pickup) >= F.lit(first)) & (F.col(pickup) < F.lit(end)) for first, end in ranges]
+    return reduce(Column.__or__, within, F.lit(False))
+
+
 def invalid_reason(pickup: str = "tpep_pickup_datetime", distance: str = "trip_distance",
                    total: str = "total_amount") -> Column:
     """The first validity rule a raw row breaks, or null for a valid row."""

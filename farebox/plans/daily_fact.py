@@ -1,12 +1,11 @@
-"""The daily route fact: incremental, insert-only loads with checks.
+"""The daily route fact: incremental, insert-only loads, and recomputed dates, with checks.
 
-A load reads valid trips dated on or after the stored fact's high-water
-mark, rolls them up, keeps only keys the fact does not hold, validates the
-declared constraints, and publishes the new rows as one batch.  The batch is
-computed once: it is written to a hidden staging folder of the table while
-its null counts are observed, validated there, and published by a rename,
-so the rows published are exactly the rows validated and the written batch
-cuts the lineage for everything that follows.
+The fact is stored by trip date, and each date's record in the warehouse's commit notes
+its rows and repeated keys.  A load takes the high-water mark from those records, reads
+valid trips dated on or after it, rolls them up, and keeps only keys that the fact does
+not hold.  It writes the new rows once, and then counts nulls and keys on the dates that
+it touches, stored rows included.  Only then does it publish them, so a failed check
+leaves the fact as it was, and earlier dates are neither read nor checked again.
 
 Two grains are offered.  ``route`` (the default) groups by date and route,
 the fact's key, and keeps every trip.  ``first_group`` reproduces the
@@ -18,35 +17,37 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import incremental, quality, rollups
-from farebox.operators.staging import (VALID_TRIP_INPUT_COLUMNS, stage_valid_trips,
+from farebox.operators.staging import (VALID_TRIP_INPUT_COLUMNS, picked_up_on, stage_valid_trips,
                                        valid_trip_condition)
+from farebox.plans.ingest import new_warehouse
 from farebox.schema import FACT_DAILY_ROUTES_SCHEMA, FACT_NOT_NULL_COLUMNS, ROUTE_KEY
 from farebox.session import scratch_path
-from farebox.sources.storage import BatchTable
 from farebox.sources.tables import read_table
+from farebox.sources.warehouse import Change, Table, Warehouse, run_change
 
 log = logging.getLogger(__name__)
 
+DAILY_ROUTES = Table("fact_daily_routes", FACT_DAILY_ROUTES_SCHEMA, "trip_date")
 GRAINS = ("route", "first_group")
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"      # Spark's name for the part of rows without a date
 
-
-def fact_table(spark: SparkSession, path: str) -> BatchTable:
-    """The daily route fact stored at ``path``."""
-    return BatchTable(spark, path, FACT_DAILY_ROUTES_SCHEMA)
+RawInput = DataFrame | Callable[[dt.date], DataFrame]
 
 
-RawInput = DataFrame | Callable[[dt.date], DataFrame]
+def fact_mark(change: Change) -> dt.date:
+    """The latest stored trip date, or 1900-01-01; read from the commit, not from the rows."""
+    return max([dt.date.fromisoformat(day) for day in change.parts(DAILY_ROUTES)] + [incremental.EMPTY_MARK])
 
 
-def new_fact_rows(raw: RawInput, stored: DataFrame, grain: str = "route"):
-    """Rows a load adds, and the mark it used (a lazy DataFrame and a date).
+def new_fact_rows(raw: RawInput, change: Change, grain: str = "route") -> DataFrame:
+    """Rows an incremental load adds.
 
     ``raw`` is the raw trips, or a function that, given the fact's mark,
     returns raw trips holding at least every row dated on or after it (so a
@@ -54,64 +55,118 @@ def new_fact_rows(raw: RawInput, stored: DataFrame, grain: str = "route"):
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
-    mark, stored_rows = incremental.mark_and_size(stored)
-    if callable(raw):
-        raw = raw(mark)
-    valid = incremental.incremental_filter(stage_valid_trips(raw), mark)
+    mark = fact_mark(change)
+    recent = [day for day in change.parts(DAILY_ROUTES) if day >= mark.isoformat()]
+    stored_rows = sum(change.parts(DAILY_ROUTES)[day]["rows"] for day in recent)
+    valid = incremental.incremental_filter(stage_valid_trips(raw(mark) if callable(raw) else raw), mark)
     if grain == "route":
         batch = incremental.route_batch(valid, mark)
     else:
         batch = incremental.first_group_per_route_day(rollups.daily_trip_rollup(valid))
-    return incremental.insert_if_absent(batch, stored, mark, fact_rows=stored_rows), mark
+    return incremental.insert_if_absent(batch, change.read(DAILY_ROUTES, recent), mark, fact_rows=stored_rows)
+
+
+def store_days(change: Change, rows: DataFrame, replaced: Iterable[str] | None = None) -> list[str]:
+    """Write fact rows by date; returns the dates written.
+
+    The rows are added to their dates, or are all that the dates ``replaced`` hold from then on.
+    """
+    written = change.write(rows.repartition("trip_date"), "trip_date", DAILY_ROUTES.name).get(DAILY_ROUTES.name, {})
+    if NO_DATE in written:
+        raise quality.QualityCheckError("fact constraints failed: not_null:trip_date", ["not_null:trip_date"])
+    if replaced is None:
+        change.append(DAILY_ROUTES, written)
+    else:
+        change.drop_parts(DAILY_ROUTES, replaced)
+        change.replace(DAILY_ROUTES, [], written)
+    return list(written)
 
 
-def load_daily_fact(raw: RawInput, fact: BatchTable, grain: str = "route",
-                    full_refresh: bool = False,
-                    on_staged: Callable[[str], None] | None = None) -> list:
-    """Load the fact from raw trips; returns the post-load check rows.
+def count_days(change: Change, days: Iterable[str]) -> dict[str, int]:
+    """Note the rows and repeated keys of some dates; returns the nulls in each declared column.
 
-    The new rows are written once, into a hidden staging folder, while an
-    observation counts nulls in every NOT NULL column; the staged rows are
-    then checked for repeated keys.  Only a batch that passes is published
-    (one rename), so a constraint failure leaves the table unchanged and
-    raises :class:`QualityCheckError`.  The three fact checks run after the
-    write.  Stored rows never change.  ``full_refresh`` replaces
-    all rows; readers keep the old ones until the new batch is published.
+    One aggregation does it all, and one row a date reaches the driver.
     """
-    with fact.writing():
-        if full_refresh:
-            fact.start_over()
-        new_rows, mark = new_fact_rows(raw, fact.read(), grain)
-        obs = Observation("fact_constraints")
-        observed = new_rows.observe(
-            obs, *[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_NOT_NULL_COLUMNS])
-        staging = fact.stage(observed)
-        nulls = obs.get
-        repeated = quality.duplicate_keys(fact.read_staged(staging), ROUTE_KEY).limit(1).count()
-        failed = [f"not_null:{c}={nulls[c]}" for c in FACT_NOT_NULL_COLUMNS if nulls[c]]
-        if repeated:
-            failed.append("primary_key:" + ",".join(ROUTE_KEY))
-        if failed:
-            fact.discard(staging)
-            raise quality.QualityCheckError("fact constraints failed: " + ", ".join(failed), failed)
-        if on_staged is not None:
-            on_staged(staging)
-        path = fact.publish(staging)
-        log.info("daily fact: mark %s, published %s", mark, path)
-        key = ROUTE_KEY if grain == "route" else quality.FACT_DUPLICATE_KEY
-        return quality.raise_on_failure(quality.fact_checks(fact.read(), duplicate_key=key),
-                                        "daily fact checks")
-
-
-def seeded_copy(spark: SparkSession, tables_dir: str) -> BatchTable:
-    """A new fact table under the checkpoint root holding the stored fact's rows.
-
-    The input folder is read-only; jobs load into this copy.
+    columns = [c for c in FACT_NOT_NULL_COLUMNS if c != "trip_date"]
+    per_key = change.read(DAILY_ROUTES, days).groupBy(*ROUTE_KEY).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in columns])
+    per_day = per_key.groupBy("trip_date").agg(
+        F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("repeated"), *[F.sum(f"no_{c}").alias(c) for c in columns])
+    nulls = dict.fromkeys(columns, 0)
+    for r in per_day.collect():
+        change.note(DAILY_ROUTES, r["trip_date"].isoformat(), rows=r["rows"], repeated=r["repeated"])
+        for c in columns:
+            nulls[c] += r[c]
+    return nulls
+
+
+def fact_report(change: Change) -> list[dict]:
+    """The three checks of the whole fact, from what is noted about its dates.
+
+    A null trip date never gets this far: it belongs to no date and fails the load.
     """
-    fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
-    fact.create()
-    fact.append(read_table(spark, tables_dir, "route_day_facts"))
-    return fact
+    days = change.parts(DAILY_ROUTES).values()
+    failures = (("not_empty", "", int(not sum(d["rows"] for d in days))), ("no_null_trip_date", "trip_date", 0),
+                ("no_duplicates", ",".join(ROUTE_KEY), sum(d["repeated"] for d in days)))
+    return [{"relation": DAILY_ROUTES.name, "check_name": check, "column_name": column, "failures": n, "passed": not n}
+            for check, column, n in failures]
+
+
+def check_fact(change: Change, days: Iterable[str]) -> list[dict]:
+    """Check the dates just written, then report on the whole fact.  A violated constraint or check stops the load."""
+    nulls = [f"not_null:{c}={n}" for c, n in count_days(change, days).items() if n]
+    if nulls:
+        raise quality.QualityCheckError("fact constraints failed: " + ", ".join(nulls), nulls)
+    report = fact_report(change)
+    failed = [r for r in report if not r["passed"]]
+    if failed:
+        names = ", ".join(f"{r['check_name']}({r['column_name']})={r['failures']}" for r in failed)
+        raise quality.QualityCheckError(f"daily fact checks failed: {names}", failed)
+    return report
+
+
+def add_new_keys(change: Change, raw: RawInput, grain: str = "route", full_refresh: bool = False) -> list[dict]:
+    """Incremental load within a change: new keys only, stored rows never change."""
+    if full_refresh:
+        change.clear(DAILY_ROUTES)
+    return check_fact(change, store_days(change, new_fact_rows(raw, change, grain)))
+
+
+def recompute_days(change: Change, raw: DataFrame, days: Iterable[dt.date]) -> list[dict]:
+    """Let some dates hold exactly the rollup of ``raw``'s valid trips; a date without any disappears."""
+    days = sorted(days)
+    trips = stage_valid_trips(raw.where(picked_up_on(days)))
+    rows = rollups.route_fact_rows(rollups.daily_route_rollup(trips))
+    return check_fact(change, store_days(change, rows, [day.isoformat() for day in days]))
+
+
+def valid_trip_days(raw: DataFrame) -> list[dt.date]:
+    """The dates on which ``raw`` holds a valid trip: a list bounded by the calendar."""
+    return [r["trip_date"] for r in stage_valid_trips(raw).select("trip_date").distinct().collect()]
+
+
+def load_daily_fact(raw: RawInput, warehouse: Warehouse, grain: str = "route", full_refresh: bool = False,
+                    before_commit: Callable[[Change], None] | None = None) -> list[dict]:
+    """Load the fact from raw trips; returns its three checks.
+
+    A violated constraint or check publishes nothing and raises
+    :class:`QualityCheckError`.  ``full_refresh`` replaces all rows; readers keep the old
+    ones until the new are published.
+    """
+    def load(change: Change) -> list[dict]:
+        report = add_new_keys(change, raw, grain, full_refresh)
+        if before_commit is not None:
+            before_commit(change)
+        return report
+
+    return run_change(warehouse, load)
+
+
+def seeded_fact(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A new warehouse whose daily fact holds the stored fact's rows; the input folder is read-only."""
+    warehouse = new_warehouse(spark)
+    run_change(warehouse, lambda change: count_days(change, store_days(change, read_table(spark, tables_dir, "route_day_facts"))))
+    return warehouse
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,28 +177,31 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_route_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental route-grain load into the stored fact; the whole fact afterwards."""
-    fact = seeded_copy(spark, tables_dir)
-    load_daily_fact(_raw(spark, tables_dir), fact, "route")
-    return fact.read()
+    warehouse = seeded_fact(spark, tables_dir)
+    load_daily_fact(_raw(spark, tables_dir), warehouse, "route")
+    return warehouse.read(DAILY_ROUTES)
 
 
 def daily_fact_first_group_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incremental load as originally coded (first group per route-day); the fact afterwards."""
-    fact = seeded_copy(spark, tables_dir)
-    load_daily_fact(_raw(spark, tables_dir), fact, "first_group")
-    return fact.read()
+    warehouse = seeded_fact(spark, tables_dir)
+    load_daily_fact(_raw(spark, tables_dir), warehouse, "first_group")
+    return warehouse.read(DAILY_ROUTES)
 
 
 def daily_route_fact_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recreate the fact empty and load every valid trip, whatever its date."""
-    fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
-    load_daily_fact(_raw(spark, tables_dir), fact, "route", full_refresh=True)
-    return fact.read()
+    warehouse = new_warehouse(spark)
+    load_daily_fact(_raw(spark, tables_dir), warehouse, "route", full_refresh=True)
+    return warehouse.read(DAILY_ROUTES)
 
 
-# A replay compacts the fact once a generation holds this many daily batches,
-# so reading the fact between steps lists a bounded number of folders.
-REPLAY_COMPACT_BATCHES = 64
+def recompute_touched_days(spark: SparkSession, tables_dir: str, load_month: str = "2021-02") -> DataFrame:
+    """Recompute every date on which one month's file holds a valid trip, from all months' trips."""
+    warehouse, raw = seeded_fact(spark, tables_dir), _raw(spark, tables_dir)
+    days = valid_trip_days(raw.where(F.col("load_month") == load_month))
+    run_change(warehouse, lambda change: recompute_days(change, raw, days))
+    return warehouse.read(DAILY_ROUTES)
 
 
 def store_by_pickup_day(raw: DataFrame, path: str) -> DataFrame:
@@ -181,9 +239,8 @@ def _remove_own_scratch(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def replay_daily(raw: DataFrame, fact: BatchTable,
-                 compact_batches: int = REPLAY_COMPACT_BATCHES) -> int:
-    """Load ``fact`` once per pickup date in date order; returns the number of steps.
+def replay_daily(raw: DataFrame, warehouse: Warehouse) -> int:
+    """Load the fact once per pickup date in date order; returns the number of steps.
 
     Step ``d`` sees raw rows picked up on or before ``d`` (and rows with no
     pickup).  The dates are the distinct trip dates of the valid trips, a
@@ -197,9 +254,7 @@ def replay_daily(raw: DataFrame, fact: BatchTable,
     once.  A step's load keeps only trips dated on or after the fact's
     high-water mark, so the step reads just the days from the mark to
     ``d``: each day's rows are read about twice over the whole replay
-    instead of once per step.  Every ``compact_batches`` daily batches the
-    fact is compacted, so reading it between steps lists a bounded number
-    of folders.
+    instead of once per step.  Of the fact, too, it reads only the last date.
     """
     spark = raw.sparkSession
     work_path = scratch_path(spark, "raw_by_pickup_day")  # unique: only this run writes it
@@ -209,9 +264,7 @@ def replay_daily(raw: DataFrame, fact: BatchTable,
         dates = [r[0] for r in by_day.select("pickup_day").distinct()
                  .orderBy("pickup_day").collect()]
         for d in dates:
-            load_daily_fact(lambda mark, d=d: replay_step_input(by_day, mark, d), fact, "route")
-            if len(fact.current_paths()) >= compact_batches:
-                fact.compact()
+            load_daily_fact(lambda mark, d=d: replay_step_input(by_day, mark, d), warehouse, "route")
     finally:
         _remove_own_scratch(spark, work_path)
     return len(dates)
@@ -219,18 +272,16 @@ def replay_daily(raw: DataFrame, fact: BatchTable,
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One load per pickup date in date order, from empty, as a daily schedule runs."""
-    fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
-    fact.create()
-    replay_daily(_raw(spark, tables_dir), fact)
-    return fact.read()
+    warehouse = new_warehouse(spark)
+    replay_daily(_raw(spark, tables_dir), warehouse)
+    return warehouse.read(DAILY_ROUTES)
 
 
 def replay_monthly_loads(spark: SparkSession, tables_dir: str,
                          months: tuple[str, ...] = ("2021-01", "2021-02", "2021-03")) -> DataFrame:
     """One load after each monthly ingest, from empty: late rows stay out, future ones block."""
     raw = _raw(spark, tables_dir)
-    fact = fact_table(spark, scratch_path(spark, "fact_daily_routes"))
-    fact.create()
+    warehouse = new_warehouse(spark)
     for m in months:
-        load_daily_fact(raw.where(F.col("load_month") <= F.lit(m)), fact, "route")
-    return fact.read()
+        load_daily_fact(raw.where(F.col("load_month") <= F.lit(m)), warehouse, "route")
+    return warehouse.read(DAILY_ROUTES)

@@ -251,6 +251,16 @@ def monthly_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.monthly_load_summary(_raw(spark, tables_dir))
 
 
+def payment_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, their share of the month, and revenue per load month and payment type."""
+    return profiling.payment_type_mix(_raw(spark, tables_dir))
+
+
+def settled_trip_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row a trip id, re-sent copies counted once and reversals netted."""
+    return trips.settled_trip_fact(_raw(spark, tables_dir))
+
+
 def reversal_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ids with both a charge and a negative reversal."""
     return profiling.reversal_pairs(trip_fact(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 RAW_INT_COLUMNS = ("vendorid", "passenger_count", "ratecodeid", "pulocationid",
                    "dolocationid", "payment_type")
 RAW_TIMESTAMP_COLUMNS = ("tpep_pickup_datetime", "tpep_dropoff_datetime")
-RAW_STRING_COLUMNS = ("store_and_fwd_flag",)
+RAW_STRING_COLUMNS = ("store_and_fwd_flag", "trip_note")
 
 RAW_SCHEMA = T.StructType([
     T.StructField("vendorid", T.IntegerType()),
@@ -41,6 +41,21 @@ KNOWN_RAW_COLUMNS = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime"
                      "store_and_fwd_flag", "pulocationid", "dolocationid",
                      "payment_type", "fare_amount", "tip_amount", "total_amount")
 
+# Trips as senders with free-text notes deliver them.
+NOTED_TRIPS_SCHEMA = T.StructType([*[RAW_SCHEMA[c] for c in KNOWN_RAW_COLUMNS],
+                                   T.StructField("trip_note", T.StringType()), T.StructField("load_month", T.StringType())])
+
+# Lines that could not be loaded.
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_number", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("bad_column", T.StringType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("load_month", T.StringType()),
+])
+
 STG_TRIPS_COLUMNS = ("vendor_id", "pickup_datetime", "dropoff_datetime",
                      "pickup_location_id", "dropoff_location_id", "passenger_count",
                      "trip_distance", "fare_amount", "tip_amount", "total_amount",
@@ -82,6 +97,18 @@ FACT_DAILY_ROUTES_COLUMNS = tuple(f.name for f in FACT_DAILY_ROUTES_SCHEMA.field
 # Columns the fact table declares NOT NULL (the key and every measure).
 FACT_NOT_NULL_COLUMNS = ROUTE_KEY + MEASURE_COLUMNS
 
+TRIP_FACT_SCHEMA = T.StructType([
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("vendor_id", T.IntegerType()),
+    T.StructField("pickup_location_id", T.IntegerType()),
+    T.StructField("dropoff_location_id", T.IntegerType()),
+    T.StructField("pickup_datetime", T.TimestampNTZType()),
+    T.StructField("dropoff_datetime", T.TimestampNTZType()),
+    T.StructField("fare_amount", T.DoubleType()),
+    T.StructField("total_amount", T.DoubleType()),
+    T.StructField("load_month", T.StringType()),
+])
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("relation", T.StringType()),
     T.StructField("check_name", T.StringType()),

@@ -1,123 +1,67 @@
-"""Landed monthly CSV files read straight from storage (``output_YYYY-MM.csv.gz``).
-
-Each file is read with its own header, as text, so values bind to names and
-never to positions, even when months order their columns differently.
-Header names are normalized (outer white space removed, lowercased); names
-that collide after normalization are rejected.  Typing follows the same
-rules as the landed-lines parser.  Gzip is not splittable, so one file is
-one task; many files are read in parallel.
+"""Landed monthly CSV files read straight from storage (``output_YYYY-MM.csv.gz``, at any depth).
+
+The files are read as text lines, so that a line which cannot be loaded keeps its text and
+its number.  Gzip is not splittable: one file is one task, and many files are read in parallel.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from farebox.functions.values import null_if_token, parse_double, parse_integer, parse_timestamp
-from farebox.schema import RAW_INT_COLUMNS, RAW_SCHEMA, RAW_STRING_COLUMNS, RAW_TIMESTAMP_COLUMNS
 
-CORRUPT = "_corrupt_record"
+from farebox.functions.values import unquote
+from farebox.sources.landing import PICKUP_COLUMN, file_month, normalize_name, split_outside_quotes
 
 
 class HeaderCollisionError(ValueError):
     """Two header names of one file are equal once normalized."""
 
 
-class BadValueError(ValueError):
-    """A value of a known column does not convert to its declared type."""
-
-
-def month_file(landing_dir: str, month: str) -> str:
-    return f"{landing_dir.rstrip('/')}/output_{month}.csv.gz"
+class MissingMonthFile(FileNotFoundError):
+    """A month in the load range has no landed file."""
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The raw header names of one file (its first record)."""
-    first = spark.read.option("header", False).csv(path).first()
-    if first is None:
-        raise ValueError(f"{path} is empty")
-    return [v if v is not None else "" for v in first]
+def csv_gzip_scan(spark: SparkSession, landing_dir: str, months: Sequence[str]) -> DataFrame:
+    """Every line of the months' files: ``line_id`` (ascending within a file), ``file_name``, ``line``.
 
-
-def normalize_columns(names: Sequence[str]) -> list[str]:
-    """Strip and lowercase header names; raise when two become equal."""
-    out = [n.strip().lower() for n in names]
-    seen: dict[str, int] = {}
-    for i, n in enumerate(out):
-        if n in seen:
-            raise HeaderCollisionError(
-                f"header names {names[seen[n]]!r} and {names[i]!r} both normalize to {n!r}")
-        seen[n] = i
-    return out
+    A file that is not gzip fails when it is read.
+    """
+    wanted = "output_{" + ",".join(months) + "}.csv.gz"
+    text = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", wanted).text(landing_dir)
+    return text.select(F.monotonically_increasing_id().alias("line_id"),
+                       F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
-def csv_gzip_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One landed file as text columns named by its normalized header.
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row a file: its first line's id and its header names, quoted or not; none if it is no trip CSV.
 
-    Lines whose field count differs from the header's keep their text in
-    ``_corrupt_record``.  A file that is not gzip, or is missing, fails.
-    """
-    names = normalize_columns(read_header(spark, path))
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("mode", "PERMISSIVE").option("escape", '"').option("columnNameOfCorruptRecord", CORRUPT)
-            .csv(path))
-
-
-def _typed_column(name: str, text) -> "F.Column":
-    if name in RAW_INT_COLUMNS:
-        return parse_integer(text)
-    if name in RAW_TIMESTAMP_COLUMNS:
-        return parse_timestamp(text)
-    if name in RAW_STRING_COLUMNS:
-        return text
-    return parse_double(text)
-
-
-def type_columns(df: DataFrame, schema: T.StructType = RAW_SCHEMA, strict: bool = True) -> DataFrame:
-    """Declared types for the known columns, by name; unknown columns pass through as text.
-
-    Null tokens become null.  With ``strict`` a value that does not convert,
-    or a line with the wrong field count, raises when the data is read;
-    otherwise such rows are dropped.
+    Lines are only looked at, not sorted: all that is kept of a file is its lines that
+    name the pickup column, which is the header but for odd notes.
     """
-    known = [f.name for f in schema.fields]
-    present = [c for c in df.columns if c != CORRUPT]
-    texts = {c: null_if_token(F.col(f"`{c}`")) for c in present}
-    typed = {c: _typed_column(c, texts[c]) for c in present if c in known}
-    bad = [F.when(texts[c].isNotNull() & typed[c].isNull(), F.lit(c)) for c in typed]
-    first_bad = F.coalesce(*bad) if bad else F.lit(None).cast("string")
-    malformed = F.col(CORRUPT).isNotNull() if CORRUPT in df.columns else F.lit(False)
-    problem = F.when(malformed, F.lit("field_count")).otherwise(first_bad)
-    out = df.select(
-        *[typed[f.name].cast(f.dataType).alias(f.name) if f.name in typed
-          else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields],
-        *[F.col(f"`{c}`") for c in present if c not in known],
-        problem.alias("__problem"))
-    if strict:
-        out = out.where(F.when(F.col("__problem").isNull(), F.lit(True)).otherwise(F.raise_error(
-            F.concat(F.lit("unloadable CSV value in column "), F.col("__problem"))).cast("boolean")))
-    else:
-        out = out.where(F.col("__problem").isNull())
-    return out.drop("__problem")
-
-
-def month_scan(spark: SparkSession, landing_dir: str, month: str, strict: bool = True) -> DataFrame:
-    """The typed rows of one month's file; a missing file is an error."""
-    return type_columns(csv_gzip_scan(spark, month_file(landing_dir, month)), strict=strict)
-
-
-def monthly_backfill(spark: SparkSession, landing_dir: str, months: Sequence[str],
-                     strict: bool = True) -> DataFrame:
-    """Every month's typed rows tagged with ``load_month``, unioned by column name."""
-    parts = [month_scan(spark, landing_dir, m, strict).withColumn("load_month", F.lit(m))
-             for m in months]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    header_like = F.when(F.lower("line").contains(PICKUP_COLUMN), F.struct("line_id", "line"))
+    found = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.collect_list(header_like).alias("likely"))
+    header = F.filter("likely", lambda x: x["line_id"] == F.col("first_id"))[0]["line"]
+    names = F.transform(split_outside_quotes(header), lambda x: normalize_name(unquote(F.trim(x))))
+    return (found.select("file_name", "first_id", F.coalesce(names, F.array().cast("array<string>")).alias("names"))
+            .withColumn("raw_names", F.col("names")).withColumn("is_csv", F.array_contains("names", PICKUP_COLUMN)))
+
+
+def require_sound_files(headers: DataFrame, months: Sequence[str]) -> None:
+    """Raise if a month has no file, or a file no usable header; reads one row a file."""
+    problems = headers.select(
+        file_month(F.col("file_name")).alias("month"), F.when(~F.col("is_csv"), F.col("file_name")).alias("unnamed"),
+        F.when(F.size("names") != F.size(F.array_distinct("names")), F.col("file_name")).alias("collides"))
+    found = problems.groupBy("month").agg(F.max("unnamed").alias("unnamed"), F.max("collides").alias("collides")).collect()
+    missing = sorted(set(months) - {r["month"] for r in found})
+    if missing:
+        raise MissingMonthFile(f"no landed file for month(s): {', '.join(missing)}")
+    for r in found:
+        if r["collides"]:
+            raise HeaderCollisionError(f"header names of {r['collides']} are equal once normalized")
+        if r["unnamed"]:
+            raise ValueError(f"{r['unnamed']} is no trip CSV: its header lacks {PICKUP_COLUMN}")
 
 
 def months_between(first: str, last: str) -> list[str]:

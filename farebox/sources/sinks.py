@@ -1,4 +1,4 @@
-"""Writers: plain appends, partition replacement, views and typed tables.
+"""Writers: plain appends, views and typed tables.
 
 Path-based Parquet tables keep the jobs independent of any metastore; the
 catalog forms (``*_table``) are thin statements over ``saveAsTable`` and SQL
@@ -8,11 +8,14 @@ DDL for sessions that have a shared catalog.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.sources.warehouse import Change, Table
+
 log = logging.getLogger(__name__)
 
 
@@ -30,27 +33,13 @@ def align_to_schema(df: DataFrame, target: T.StructType) -> DataFrame:
         for f in target.fields])
 
 
-def append_table(df: DataFrame, path: str, target_schema: T.StructType,
-                 partition_by: str | None = None) -> int:
-    """Append by column name to a Parquet table, keeping duplicates; returns rows written.
-
-    The row count is observed during the write itself, not by a second scan.
-    """
+def append_table(df: DataFrame, change: Change, table: Table) -> int:
+    """Append by column name, keeping duplicates; returns the number of rows, counted during the write."""
     obs = Observation("appended")
-    aligned = align_to_schema(df, target_schema).observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = aligned.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-    rows = obs.get["rows"]
-    log.info("appended %d rows to %s", rows, path)
-    return rows
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Overwrite only the partitions ``df`` has rows for; others stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
+    rows = align_to_schema(df, table.schema).observe(obs, F.count(F.lit(1)).alias("rows"))
+    change.append(table, change.write(rows, table.part, table.name).get(table.name, {}))
+    log.info("appended %d rows to %s", obs.get["rows"], table.name)
+    return obs.get["rows"]
 
 
 def materialize_view(spark: SparkSession, query: DataFrame | str, name: str) -> DataFrame:
@@ -73,20 +62,11 @@ def materialize_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-# Declared columns of the daily route fact: the key and zero-defaulted measures.
-FACT_DAILY_ROUTES_DDL = """
-    trip_date DATE NOT NULL,
-    vendor_id INT,
-    pickup_location_id INT,
-    dropoff_location_id INT,
-    payment_type INT,
-    trip_count BIGINT NOT NULL DEFAULT 0,
-    total_passengers BIGINT NOT NULL DEFAULT 0,
-    total_distance DOUBLE NOT NULL DEFAULT 0.0,
-    total_fare DOUBLE NOT NULL DEFAULT 0.0,
-    total_tips DOUBLE NOT NULL DEFAULT 0.0,
-    total_revenue DOUBLE NOT NULL DEFAULT 0.0
-"""
+def declared_columns(schema: T.StructType, not_null: Sequence[str], measures: Sequence[str]) -> str:
+    """DDL of a table's columns: ``not_null`` ones may hold no null, and ``measures`` are 0 by default."""
+    return ", ".join(f.name + " " + f.dataType.simpleString() + (" NOT NULL" if f.name in not_null else "")
+                     + (f" DEFAULT CAST(0 AS {f.dataType.simpleString()})" if f.name in measures else "")
+                     for f in schema.fields)
 
 
 def create_typed_table(spark: SparkSession, name: str, ddl_columns: str, replace: bool = True,

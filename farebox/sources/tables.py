@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farebox.session import scratch_path
+
 # Input tables a folder holds, one Parquet file or folder each.
-TABLES = ("trip_records", "landing_lines", "route_day_facts", "quality_rules")
+TABLES = ("trip_records", "landing_lines", "quoted_trip_lines", "route_day_facts", "quality_rules")
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,6 +24,17 @@ def table_scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the cluster's shared scratch folder and read it back.
+
+    Cuts the lineage, so a lost executor costs a reread and not a recomputation,
+    and keeps results that several later steps use from being computed twice.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

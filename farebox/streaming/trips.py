@@ -182,7 +182,7 @@ def start_fact_load(raw_stream: DataFrame, fact, checkpoint: str, available_now:
 
 def stream_route_fact_insert_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily route fact loaded from a stream of raw trips, new keys only."""
-    fact = daily_fact.seeded_copy(spark, tables_dir)
+    fact = daily_fact.seeded_fact(spark, tables_dir)
     run_until_caught_up(start_fact_load(table_stream(spark, tables_dir, "trip_records"), fact,
                                         _checkpoint(spark, "route_fact")))
-    return fact.read()
+    return fact.read(daily_fact.DAILY_ROUTES)

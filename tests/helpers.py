@@ -10,7 +10,7 @@ import math
 JOB_MODULES = (
     "farebox.plans.reports", "farebox.plans.landing", "farebox.plans.ingest",
     "farebox.plans.daily_fact", "farebox.plans.recovery", "farebox.plans.trip_fact",
-    "farebox.plans.export", "farebox.streaming.trips", "farebox.streaming.ingest",
+    "farebox.plans.group_fact", "farebox.plans.schedule", "farebox.streaming.trips", "farebox.streaming.ingest",
 )
 
 

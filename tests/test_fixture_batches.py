@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from farebox.operators import incremental, rollups, staging, suite, trips
 from farebox.plans import daily_fact, ingest
+from farebox.schema import RAW_COLUMNS
 from farebox.sources import csv_files
+from farebox.sources.warehouse import Warehouse
 
 HEADER = (" VendorID ,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,"
           "RatecodeID,store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,"
@@ -47,10 +49,10 @@ def landing(tmp_path):
 
 @pytest.fixture()
 def raw_january(spark, landing, tmp_path):
-    table = str(tmp_path / "raw")
-    counts = ingest.ingest_landed_files(spark, str(landing), table, "2021-01", "2021-01", strict=False)
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    counts, _ = ingest.ingest_landed_files(spark, str(landing), table, ["2021-01"], ingest.RAW_TRIPS)
     assert counts == {"2021-01": 9}
-    return ingest.read_raw_table(spark, table)
+    return table.read(ingest.RAW_TRIPS)
 
 
 def rows(df, *cols):
@@ -106,63 +108,91 @@ def test_declared_tests_golden(raw_january):
 
 def test_february_incremental_load(spark, landing, tmp_path):
     write_month(landing, "2021-02", FEBRUARY)
-    table = str(tmp_path / "raw")
-    ingest.ingest_landed_files(spark, str(landing), table, "2021-01", "2021-01", strict=False)
-    fact = daily_fact.fact_table(spark, str(tmp_path / "fact"))
-    daily_fact.load_daily_fact(ingest.read_raw_table(spark, table), fact)
-    assert fact.read().count() == 3
-    ingest.ingest_landed_files(spark, str(landing), table, "2021-02", "2021-02", strict=False)
-    raw = ingest.read_raw_table(spark, table)
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    ingest.ingest_landed_files(spark, str(landing), table, ["2021-01"], ingest.RAW_TRIPS)
+    fact = Warehouse(spark, str(tmp_path / "fact"))
+    daily_fact.load_daily_fact(table.read(ingest.RAW_TRIPS), fact)
+    assert fact.read(daily_fact.DAILY_ROUTES).count() == 3
+    ingest.ingest_landed_files(spark, str(landing), table, ["2021-02"], ingest.RAW_TRIPS)
+    raw = table.read(ingest.RAW_TRIPS)
     daily_fact.load_daily_fact(raw, fact)
-    after = fact.read()
+    after = fact.read(daily_fact.DAILY_ROUTES)
     assert after.count() == 5
     kept = after.where((F.col("trip_date") == D2) & (F.col("pickup_location_id") == 10)).first()
     assert kept.total_revenue == 0.0 and kept.trip_count == 1
     daily_fact.load_daily_fact(raw, fact)
-    assert fact.read().count() == 5
+    assert fact.read(daily_fact.DAILY_ROUTES).count() == 5
     daily_fact.load_daily_fact(raw, fact, full_refresh=True)
-    assert fact.read().count() == 6
+    assert fact.read(daily_fact.DAILY_ROUTES).count() == 6
 
 
-def test_columns_bind_by_name_across_months(spark, landing, tmp_path):
+def test_columns_bind_by_name_across_months(spark, landing):
     names = HEADER.split(",")
     reordered = ",".join(names[::-1])
     body = "\n".join(",".join(line.split(",")[::-1]) for line in FEBRUARY.splitlines())
     write_month(landing, "2021-02", body, header=reordered)
-    both = csv_files.monthly_backfill(spark, str(landing), ["2021-01", "2021-02"], strict=False)
+    both = ingest.loadable_rows(ingest.parse_landed_files(spark, str(landing), ["2021-01", "2021-02"], RAW_COLUMNS))
     feb = both.where("load_month = '2021-02'").orderBy("tpep_pickup_datetime").first()
     assert (feb.vendorid, feb.pulocationid, feb.total_amount) == (1, 30, 6.5)
 
 
 def test_missing_month_file_fails_before_writing(spark, landing, tmp_path):
-    table = tmp_path / "raw"
-    with pytest.raises(Exception, match="(?i)path does not exist|PATH_NOT_FOUND"):
-        ingest.ingest_landed_files(spark, str(landing), str(table), "2021-01", "2021-02", strict=False)
-    assert not table.exists()
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    with pytest.raises(csv_files.MissingMonthFile, match="2021-02"):
+        ingest.ingest_landed_files(spark, str(landing), table, ["2021-01", "2021-02"], ingest.RAW_TRIPS)
+    assert table.newest() == 0
 
 
 def test_file_that_is_not_gzip_fails(spark, landing):
     # A saved error page landed under a .csv.gz name (made up for the test).
     write_month(landing, "2021-02", "", raw_bytes=b"<html><body>404 Not Found</body></html>")
     with pytest.raises(Exception):
-        csv_files.month_scan(spark, str(landing), "2021-02").collect()
+        ingest.parse_landed_files(spark, str(landing), ["2021-02"])
 
 
-def test_header_names_colliding_after_normalizing(spark, landing):
-    write_month(landing, "2021-02", "1,2", header="A,a")
-    with pytest.raises(csv_files.HeaderCollisionError):
-        csv_files.csv_gzip_scan(spark, csv_files.month_file(str(landing), "2021-02"))
+@pytest.mark.parametrize("header, error", [("tpep_pickup_datetime,A,a", csv_files.HeaderCollisionError), ("VendorID,fare", ValueError)])
+def test_files_without_a_usable_header_fail(spark, landing, header, error):
+    write_month(landing, "2021-02", "1,2", header=header)
+    with pytest.raises(error):
+        ingest.parse_landed_files(spark, str(landing), ["2021-02"])
 
 
-def test_unparseable_value_fails_in_strict_mode(spark, landing):
+def test_unloadable_lines_are_quarantined_until_a_clean_reload(spark, landing, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    load = lambda: ingest.ingest_landed_files(spark, str(landing), table, ["2021-02"], ingest.RAW_TRIPS)[0]
     write_month(landing, "2021-02", FEBRUARY.replace("2021-02-01 08:00:00", "2021-02-30 25:61:00"))
-    with pytest.raises(Exception, match="unloadable CSV value"):
-        csv_files.month_scan(spark, str(landing), "2021-02").collect()
-    assert csv_files.month_scan(spark, str(landing), "2021-02", strict=False).count() == 3
+    assert load() == {"2021-02": 3}
+    bad = table.read(ingest.QUARANTINE).first()
+    assert (bad.line_number, bad.reason, bad.bad_column, bad.file_name.rsplit("/", 1)[1]) == (
+        5, "bad_value", "tpep_pickup_datetime", "output_2021-02.csv.gz")
+    write_month(landing, "2021-02", FEBRUARY)
+    assert load() == {"2021-02": 4}
+    assert table.read(ingest.QUARANTINE).count() == 0
+    write_month(landing, "2021-02", "no trip")
+    assert load() == {"2021-02": 0}
+    assert (table.read(ingest.RAW_TRIPS).count(), table.read(ingest.QUARANTINE).count()) == (0, 1)
+
+
+def test_quoted_fields_and_open_quotes(spark, landing, tmp_path):
+    # Notes made up for the test.
+    trip = lambda note, total="7.50": f'1,2021-02-01 08:00:00,2021-02-01 08:10:00,1,1.0,1,"N",10,20,1,5.0,1.0,{total},{note}'
+    notes = ['"gate 2, lane 3"', '"a ""big"" bag"', '"ends in \\"', '  kept  ', '"  kept  "', "one\u2028two", '"N/A"', "", '"never closed']
+    header = ",".join(f'"{name.strip()}"' for name in HEADER.split(",")) + ', "Trip_Note"'
+    write_month(landing, "2021-02", "\n".join([*map(trip, notes), trip("x", '"1,204.50"'), "1,2"]), header=header)
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    counts, hook = ingest.ingest_landed_files(spark, str(landing), table, ["2021-02"], post_load_sql="SELECT COUNT(trip_note) AS n FROM {raw_trips}")
+    assert (counts, hook.first().n) == ({"2021-02": 8}, 6)
+    found = sorted(r.trip_note for r in table.read(ingest.NOTED_TRIPS).where("trip_note IS NOT NULL").collect())
+    assert found == sorted(["gate 2, lane 3", 'a "big" bag', "ends in \\", "  kept  ", "  kept  ", "one\u2028two"])
+    reasons = {r.line_number: r.reason for r in table.read(ingest.QUARANTINE).collect()}
+    assert reasons == {10: "open_quote", 11: "bad_value", 12: "field_count"}
+    with pytest.raises(Exception):
+        ingest.ingest_landed_files(spark, str(landing), table, ["2021-02"], post_load_sql="SELECT missing FROM {raw_trips}")
+    assert table.read(ingest.NOTED_TRIPS).count() == 8
 
 
 def test_same_month_loaded_twice_is_unchanged(spark, landing, tmp_path):
-    table = str(tmp_path / "raw")
-    ingest.ingest_landed_files(spark, str(landing), table, "2021-01", "2021-01", strict=False)
-    ingest.ingest_landed_files(spark, str(landing), table, "2021-01", "2021-01", strict=False)
-    assert ingest.read_raw_table(spark, table).count() == 9
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    ingest.ingest_landed_files(spark, str(landing), table, ["2021-01"], ingest.RAW_TRIPS)
+    ingest.ingest_landed_files(spark, str(landing), table, ["2021-01"], ingest.RAW_TRIPS)
+    assert table.read(ingest.RAW_TRIPS).count() == 9

@@ -6,25 +6,30 @@ import pytest
 from pyspark.sql import types as T
 
 from farebox.operators import incremental
+from farebox.schema import FACT_DAILY_ROUTES_SCHEMA, MEASURE_COLUMNS
 from farebox.sources import sinks
+from farebox.sources.warehouse import Table, Warehouse, run_change
 
 TARGET = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.StringType())])
 
 
 def test_append_aligns_by_name_and_keeps_duplicates(spark, tmp_path):
-    path = str(tmp_path / "t")
+    warehouse, table = Warehouse(spark, str(tmp_path / "w")), Table("t", TARGET, "a")
+    append = lambda df: run_change(warehouse, lambda change: sinks.append_table(df, change, table))
     df = spark.createDataFrame([("x", 1)], "b string, a int")
-    assert sinks.append_table(df, path, TARGET) == 1
-    assert sinks.append_table(spark.createDataFrame([(1,)], "a int"), path, TARGET) == 1
-    sinks.append_table(df, path, TARGET)
-    rows = sorted(map(tuple, spark.read.parquet(path).collect()), key=repr)
+    assert append(df) == 1
+    assert append(spark.createDataFrame([(1,)], "a int")) == 1
+    append(df)
+    rows = sorted(map(tuple, warehouse.read(table).collect()), key=repr)
     assert rows == sorted([(1, "x"), (1, None), (1, "x")], key=repr)
     with pytest.raises(sinks.SchemaMismatchError):
-        sinks.append_table(spark.createDataFrame([(1, 2)], "a int, c int"), path, TARGET)
+        append(spark.createDataFrame([(1, 2)], "a int, c int"))
+    assert warehouse.read(table).count() == 3
 
 
 def test_typed_table_defaults_and_insert_by_name(spark, tmp_path):
-    sinks.create_typed_table(spark, "fact_daily_routes_test", sinks.FACT_DAILY_ROUTES_DDL,
+    sinks.create_typed_table(spark, "fact_daily_routes_test", sinks.declared_columns(
+        FACT_DAILY_ROUTES_SCHEMA, ("trip_date", *MEASURE_COLUMNS), MEASURE_COLUMNS),
                              location=str(tmp_path / "fact"))
     try:
         rows = spark.createDataFrame([(1, 2, dt.date(2021, 1, 1), 3)],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farebox.operators import rollups, staging
 from farebox.schema import ROUTE_KEY
 from farebox.plans import ingest
+from farebox.sources.warehouse import Warehouse
 from farebox.streaming import ingest as stream_ingest
 from farebox.streaming import trips as stream_trips
 from farebox.streaming.publish import run_until_caught_up
@@ -49,6 +50,6 @@ def test_trip_ingest_with_lines_out_of_order(spark, tables_dir, tmp_path):
     job = stream_ingest.StreamingIngest(spark, str(tmp_path / "ingest"))
     stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
     run_until_caught_up(job.start(stream))
-    table = str(tmp_path / "batch_raw")
+    table = Warehouse(spark, str(tmp_path / "batch_raw"))
     ingest.ingest_months(lines, table)
-    assert_same_rows(job.read_raw().collect(), ingest.read_raw_table(spark, table).collect())
+    assert_same_rows(job.read_raw().collect(), table.read(ingest.RAW_TRIPS).collect())

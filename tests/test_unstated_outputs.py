@@ -83,11 +83,11 @@ def test_streamed_fact_load_equals_loads_per_arriving_file(spark, tables_dir, tm
     for part in parts:  # one file per month, written in month order (oldest file first)
         part.coalesce(1).write.mode("append").parquet(src)
 
-    streamed = daily_fact.seeded_copy(spark, tables_dir)
+    streamed = daily_fact.seeded_fact(spark, tables_dir)
     stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(src)
     run_until_caught_up(stream_trips.start_fact_load(stream, streamed, scratch_path(spark, "ckpt")))
 
-    batched = daily_fact.seeded_copy(spark, tables_dir)
+    batched = daily_fact.seeded_fact(spark, tables_dir)
     for part in parts:
         daily_fact.load_daily_fact(part, batched)
-    assert_same_rows(streamed.read().collect(), batched.read().collect())
+    assert_same_rows(streamed.read(daily_fact.DAILY_ROUTES).collect(), batched.read(daily_fact.DAILY_ROUTES).collect())
