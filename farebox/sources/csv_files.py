@@ -42,7 +42,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """
     header_like = F.when(F.lower("line").contains(PICKUP_COLUMN), F.struct("line_id", "line"))
     found = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"), F.collect_list(header_like).alias("likely"))
-    header = F.filter("likely", lambda x: x["line_id"] == F.col("first_id"))[0]["line"]
+    header = F.get(F.filter("likely", lambda x: x["line_id"] == F.col("first_id")), F.lit(0))["line"]
     names = F.transform(split_outside_quotes(header), lambda x: normalize_name(unquote(F.trim(x))))
     return (found.select("file_name", "first_id", F.coalesce(names, F.array().cast("array<string>")).alias("names"))
             .withColumn("raw_names", F.col("names")).withColumn("is_csv", F.array_contains("names", PICKUP_COLUMN)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from farebox.operators import incremental, rollups, staging, suite, trips
 from farebox.plans import daily_fact, ingest
-from farebox.schema import RAW_COLUMNS
 from farebox.sources import csv_files
 from farebox.sources.warehouse import Warehouse
 
@@ -126,13 +125,14 @@ def test_february_incremental_load(spark, landing, tmp_path):
     assert fact.read(daily_fact.DAILY_ROUTES).count() == 6
 
 
-def test_columns_bind_by_name_across_months(spark, landing):
+def test_columns_bind_by_name_across_months(spark, landing, tmp_path):
     names = HEADER.split(",")
     reordered = ",".join(names[::-1])
     body = "\n".join(",".join(line.split(",")[::-1]) for line in FEBRUARY.splitlines())
     write_month(landing, "2021-02", body, header=reordered)
-    both = ingest.loadable_rows(ingest.parse_landed_files(spark, str(landing), ["2021-01", "2021-02"], RAW_COLUMNS))
-    feb = both.where("load_month = '2021-02'").orderBy("tpep_pickup_datetime").first()
+    table = Warehouse(spark, str(tmp_path / "raw"))
+    ingest.ingest_landed_files(spark, str(landing), table, ["2021-01", "2021-02"], ingest.RAW_TRIPS)
+    feb = table.read(ingest.RAW_TRIPS, ["2021-02"]).orderBy("tpep_pickup_datetime").first()
     assert (feb.vendorid, feb.pulocationid, feb.total_amount) == (1, 30, 6.5)
 
 
