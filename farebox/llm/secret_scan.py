@@ -5,7 +5,7 @@ Known forms (``KINDS``) are found by pattern.  Beyond those, every run of
 A window slides over it; the counts of the characters inside are kept up to date,
 one leaving and one entering at a time, and with them the sum that gives the
 window's Shannon entropy.  A candidate whose richest window reaches its class's
-threshold is reported, unless an allow-list pattern matches it or it overlaps a
+threshold is reported, unless an allow-list pattern matches it or it lies within a
 known form.
 
 Everything is built from DataFrame functions and works row by row: nothing is
@@ -44,7 +44,7 @@ CLASSES = {
 ALLOWED = "|".join((
     r"^[0-9]+$",                          # numbers
     r"^[^0-9]+$",                         # words, also several joined by signs
-    r"^/?([a-z0-9]{1,12}[/_-])+[a-z0-9]{0,12}$",   # lower-case paths and identifiers
+    r"^/?(?:[a-z0-9]{1,12}+[/_-])++[a-z0-9]{0,12}$",   # lower-case paths and identifiers, of any length
     r"(?i)example|sample|placeholder",
 ))
 
@@ -106,7 +106,7 @@ def secret_spans(docs: DataFrame, into: str, text: str = "text") -> DataFrame:
     random = []
     for rank, (kind, (pattern, characters, least)) in enumerate(CLASSES.items(), len(KINDS)):
         likely = F.filter(find_matches(body, pattern), lambda x: ~x["match"].rlike(ALLOWED) & ~F.exists(
-            F.col(known), lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])))
+            F.col(known), lambda k: (k["start"] <= x["start"]) & (x["end"] <= k["end"])))
         random.append(as_spans(F.filter(likely, lambda x: richest_window(x["match"], characters) >= least),
                                rank, kind))
     return (docs.withColumn(known, F.concat(*base))

@@ -137,3 +137,12 @@ def test_url_rules(spark, monkeypatch):
 @pytest.mark.parametrize("text,expected", [("", []), ("a b", [b"a", b"b"]), ("É1-x", ["É1".encode(), b"x"])])
 def test_words(text, expected):
     assert decontaminate.words_of(text.encode()) == expected
+
+
+def test_secrets_in_very_long_and_mixed_tokens(spark):
+    # Random-looking strings made up for the test.
+    digits = "0123456789abcdef" * 2
+    mixed = "Zq7-Xw2_Kd9/Rt4+" + digits + "Lm8Pv3Ys6Bn1Gh5Jc0"
+    docs = spark.createDataFrame([(1, "a1-" * 333_333), (2, f"see {mixed} there"), (3, digits)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in secret_scan.redact_secrets(docs).collect()}
+    assert found == {1: "a1-" * 333_333, 2: "see [REDACTED] there", 3: "[REDACTED]"}
