@@ -24,6 +24,7 @@ import gc
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -33,13 +34,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.llm.scratch import bound_batches
+from farebox.llm.scratch import bound_batches, free_name
 from farebox.sources.tables import read_table
 
 # Pieces that are encoded by themselves; no token crosses their borders.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 200_000        # pieces whose tokens are kept; the memory starts afresh beyond
-MAX_STEPS = 150_000          # steps of the transducer kept, likewise
+# Words come first, as most pieces are words; nothing else can begin like one.
+SPLIT = r""" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+REMEMBERED = 200_000         # pieces whose tokens are kept; beyond, the half not seen for longest goes
+MAX_STEPS = 150_000          # steps of the transducer kept; beyond, it starts afresh
 LONG_PIECE = 64              # longer pieces (rare) are not remembered
 DECODE_TOKENS = 1 << 16      # tokens decoded at a time
 ROWS = 500                   # texts whose tokens a task holds at once
@@ -102,24 +104,35 @@ class Transducer:
                     right.append((parts[-1], rank))
                 parts[at:at + 2] = [parts[at] + parts[at + 1]]
             right.append((token, NEVER))
-            border = tuple((part, until) for part, until in right if self.longer.get(part, NEVER) < until)
+            border = tuple((part, until, False) for part, until in right if self.longer.get(part, NEVER) < until)
             found = self.edges[token] = border, [*left, (token, NEVER)]
         return found
 
     def stays_apart(self, border: tuple, token: bytes) -> bool:
         """Whether no merge crosses from a border into the token after it."""
-        for part, until in border:
-            for start, until_start in self.edges_of(token)[1]:
-                rank = self.ranks.get(part + start)
+        starts, ranks = self.edges_of(token)[1], self.ranks.get
+        for part, until, _ in border:
+            for start, until_start in starts:
+                rank = ranks(part + start)
                 if rank is not None and rank < until and rank <= until_start:
                     return False
         return True
 
     def narrow(self, border: tuple, reading: bytes) -> tuple:
-        """The parts of a border that could merge with a token that begins with ``reading``."""
-        return tuple((part, until) for part, until in border
-                     if self.longer.get(part + reading, NEVER) < until
-                     or any(self.ranks.get(part + reading[:end], NEVER) < until for end in range(1, len(reading) + 1)))
+        """The parts of a border that could merge with a token that begins with ``reading``.
+
+        Shorter beginnings were looked at before: a part that can merge with one of them is marked and stays.
+        """
+        kept = []
+        for entry in border:
+            part, until, merges = entry
+            if merges:
+                kept.append(entry)
+            elif self.ranks.get(part + reading, NEVER) < until:
+                kept.append((part, until, True))
+            elif self.longer.get(part + reading, NEVER) < until:
+                kept.append(entry)
+        return tuple(kept)
 
     def state(self, paths: tuple) -> dict:
         """The state of a set of open paths: (border before the next token, ids pending, bytes read of the next)."""
@@ -135,11 +148,16 @@ class Transducer:
         for border, pending, reading in state[PATHS]:
             longer = reading + one
             if longer in self.longer:
-                paths.append((self.narrow(border, longer) if border else border, pending, longer))
+                paths.append((border and self.narrow(border, longer), pending, longer))
             rank = self.ranks.get(longer)
-            if rank is not None and self.stays_apart(border, longer):
+            if rank is not None and (not border or self.stays_apart(border, longer)):
                 paths.append((self.edges_of(longer)[0], (*pending, rank), b""))
-        agreed = os.path.commonprefix([pending for _, pending, _ in paths])
+        agreed = paths[0][1]
+        for _, pending, _ in paths:
+            if not agreed:
+                break
+            while pending[:len(agreed)] != agreed:
+                agreed = agreed[:-1]
         if agreed:
             paths = [(border, pending[len(agreed):], reading) for border, pending, reading in paths]
         found = state[byte] = agreed, self.state(tuple(paths))
@@ -165,16 +183,20 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(SPLIT).findall
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}       # pieces seen lately, and those seen before them
+        self.older: dict[str, bytes] = {}
         self.bytes_of = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.bytes_of[rank] = token
 
     def encode_piece(self, piece: str) -> bytes:
-        ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
+        ids = self.known.get(piece) or self.older.get(piece)
+        if ids is None:
+            tokens = self.transducer.encode(piece.encode())
+            ids = pack(f"<{len(tokens)}I", *tokens)
         if len(piece) <= LONG_PIECE:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
+            if len(self.known) >= REMEMBERED // 2:
+                self.older, self.known = self.known, {}
             self.known[piece] = ids
         return ids
 
@@ -202,7 +224,9 @@ def default_rank_file() -> str:
 
 
 def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = None, digests: bool = False) -> DataFrame:
-    """``docs`` with columns for the tokens of each text; columns that have their names already give way.
+    """``docs`` with columns for the tokens of each text; their names grow a ``_`` where ``docs`` has such columns.
+
+    Malformed bytes in a text are read as U+FFFD.
 
     Adds ``n_tokens`` with ``token_ids`` and ``exact`` (whether the ids decode to
     the text), or with ``ids_sha256`` and ``decoded_sha256``.  The driver reads
@@ -213,7 +237,7 @@ def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = Non
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": read_ranks(rank_file or default_rank_file())})
     added = {"n_tokens": "long", **({"ids_sha256": "string", "decoded_sha256": "string"} if digests
                                     else {"token_ids": "array<int>", "exact": "boolean"})}
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c == text or c.lower() not in added])
+    added = {free_name(docs, name): kind for name, kind in added.items()}
     kinds = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(),
              "array<int>": pa.list_(pa.field("element", pa.int32()))}
 
@@ -224,13 +248,13 @@ def with_tokens(docs: DataFrame, text: str = "text", rank_file: str | None = Non
             gc.freeze()     # spares the collector the transducer's many small objects
             for at in range(0, len(batch), ROWS):
                 part, rows = batch.slice(at, ROWS), []
-                for value in part.column(text):
-                    body = value.as_py() or ""
-                    ids, whole = codec.encode(body), hashlib.sha256()
+                for value in part.column(text).cast(pa.binary()):
+                    body = value.as_py() or b""
+                    ids, whole = codec.encode(body.decode(errors="replace")), hashlib.sha256()
                     for piece in decode_stream(codec.decode_bytes(ids)):
                         whole.update(piece.encode())
                     rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), whole.hexdigest()) if digests else
-                                (len(ids) // 4, np.frombuffer(ids, "<i4"), whole.digest() == hashlib.sha256(body.encode()).digest()))
+                                (len(ids) // 4, np.frombuffer(ids, "<i4"), whole.digest() == hashlib.sha256(body).digest()))
                 new = [pa.array(column, kinds[kind]) for column, kind in zip(zip(*rows), added.values())]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *added])
         gc.unfreeze()       # the worker process goes on to other work, which may need this memory

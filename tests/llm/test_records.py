@@ -95,7 +95,7 @@ def test_token_columns(spark):
     docs = spark.createDataFrame([(1, "one two", 7), (2, None, 7)], "doc_id long, text string, n_tokens int")
     added = bpe.with_tokens(docs)
     rows = added.select("*", bpe.text_of(added["token_ids"]).alias("again")).orderBy("doc_id").collect()
-    assert [(r["n_tokens"], r["exact"], r["again"]) for r in rows] == [(2, True, "one two"), (0, True, "")]
+    assert [(r["n_tokens_"], r["exact"], r["again"]) for r in rows] == [(2, True, "one two"), (0, True, "")]
 
 
 def test_archives_round_trip(spark, monkeypatch):
@@ -165,3 +165,13 @@ def test_document_shards_are_gapless(spark, tables_dir):
     for shard in range(16):
         slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
         assert slots == list(range(len(slots)))
+
+
+def test_tokens_of_malformed_text_and_of_columns_with_the_same_names(spark):
+    rank_file = bpe.default_rank_file()
+    docs = spark.createDataFrame([(1, bytearray(b"ab\xff c"), "mine"), (2, None, "mine")], "doc_id long, text binary, n_tokens string")
+    docs = docs.selectExpr("doc_id", "CAST(text AS STRING) AS text", "n_tokens")
+    rows = {r["doc_id"]: r for r in bpe.with_tokens(docs, rank_file=rank_file).drop("text").collect()}
+    assert (rows[1]["n_tokens"], rows[1]["exact"], rows[2]["n_tokens_"], rows[2]["exact"]) == ("mine", False, 0, True)
+    known = tiktoken.Encoding("t", pat_str=bpe.SPLIT, mergeable_ranks=bpe.read_ranks(rank_file), special_tokens={})
+    assert list(rows[1]["token_ids"]) == known.encode_ordinary("ab� c")
