@@ -143,7 +143,6 @@ def first_group_revenue_loss(trip_rollup: DataFrame) -> DataFrame:
 def skipped_existing_keys(batch: DataFrame, fact: DataFrame, mark: dt.date) -> DataFrame:
     """Batch route-days the load skips because the key is stored, with both versions' counts."""
     stored = (fact.where(F.col("trip_date") >= F.lit(mark))
-              .dropDuplicates(list(ROUTE_KEY))
               .select(*ROUTE_KEY, F.col("trip_count").alias("stored_trip_count"),
                       F.col("total_revenue").alias("stored_revenue")))
     return batch.join(stored, list(ROUTE_KEY), "inner").select(

@@ -145,9 +145,8 @@ def fact_reconciliation(stored: DataFrame, fresh: DataFrame, tolerance: float =
     outer join on the route key classifies each key as match, differs,
     missing_fresh or missing_stored.
     """
-    s = (stored.dropDuplicates(list(ROUTE_KEY))
-         .select(*ROUTE_KEY, F.col("trip_count").alias("stored_trips"),
-                 F.col("total_revenue").alias("stored_revenue"), F.lit(True).alias("__s")))
+    s = stored.select(*ROUTE_KEY, F.col("trip_count").alias("stored_trips"),
+                      F.col("total_revenue").alias("stored_revenue"), F.lit(True).alias("__s"))
     f = fresh.select(*ROUTE_KEY, F.col("trip_count").alias("fresh_trips"),
                      F.col("total_revenue").alias("fresh_revenue"), F.lit(True).alias("__f"))
     joined = s.join(f, list(ROUTE_KEY), "full")
