@@ -10,7 +10,8 @@ so its turns must fit into one row.
 
 Defined results: equal conversations, or null ones, have empty completions and
 masks.  A turn's missing role is ``user``, its missing text the empty one.
-Template marks inside a text are broken up, so no text can end its own turn.
+The two template marks are broken up inside texts and roles, and a role's line
+breaks become spaces, so that no turn can end itself or begin another.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ def gather_turns(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
 
 
 def clean_turns(turns: Column) -> Column:
-    safe = lambda text: F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.coalesce(F.transform(turns, lambda x: F.struct(F.coalesce(x["role"], F.lit("user")).alias("role"),
-                                                            safe(x["text"]).alias("text"))),
+    safe = lambda text: F.regexp_replace(text, r"<(\|im_(?:start|end)\|>)", "< $1")
+    role = lambda x: F.translate(F.coalesce(x["role"], F.lit("user")), "\r\n", "  ")
+    return F.coalesce(F.transform(turns, lambda x: F.struct(safe(role(x)).alias("role"),
+                                                            safe(F.coalesce(x["text"], F.lit(""))).alias("text"))),
                       F.array().cast(f"array<{TURN}>"))
 
 

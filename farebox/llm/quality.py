@@ -6,10 +6,12 @@ minimum-covariance-determinant estimate gives the centre and spread of the
 transformed statistics over the most central ``CORE`` of the documents, and a text
 whose squared Mahalanobis distance exceeds ``MAX_DISTANCE`` is rejected.
 
-The estimate starts from medians and quartiles and takes concentration steps: keep
-the share of documents nearest to the current centre, estimate anew from those.
-Distances, quantiles and covariances are plain aggregates over all documents that
-combine before any shuffle, so a source with a third of the corpus is no burden.
+The estimate has two starts, medians with quartiles and plain means with covariances.
+From each it takes concentration steps (keep the share of documents nearest to the
+current centre, estimate anew from those) until determinants stop falling, and the
+start with the smaller determinant counts.  Distances, quantiles and covariances are
+plain aggregates over all documents that combine before any shuffle, and estimates
+are broadcast while they are few, so a source with a third of the corpus is no burden.
 Everything is built from DataFrame functions.
 
 Defined results: a null text has no words and fails the base rules.  Missing
@@ -32,19 +34,24 @@ MAX_REPEATED_PERCENT = 20
 WINDOW = 5
 
 CORE = 0.75                  # share of a group that estimates rest on
-STEPS = 3                    # concentration steps
+CORE_SPREAD = 1.486          # by how much that share of a normal vector of four understates its covariance
+SETTLED = 0.01               # a step that lowers no group's log-determinant by more is the last
+MAX_STEPS = 20
 MIN_GROUP = 30
-MAX_DISTANCE = 28.5          # a normal vector of four lies beyond this once in 100,000 times
+MAX_DISTANCE = 40.0          # wider than for normal vectors, as lengths of ordinary texts have long tails
+FEW_ESTIMATES = 50_000       # groups whose estimates every task may hold, at about 200 bytes each
 
-# Transformed statistics, and the least standard deviation that each counts with.
-# Without it, groups of uniform texts would reject harmless differences.
+# Transformed statistics, and the least spread that each keeps once those before it are known.
+# Without it, groups of uniform texts would reject harmless differences.  Word lengths are
+# taken with 20 words of five characters more, because in short texts they vary by chance.
 VECTOR = {
-    "length": ("ln(1 + n_words)", 1.5),
-    "word_length": ("word_chars / greatest(n_words, 1)", 0.8),
-    "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.1),
-    "repetition": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.15),
+    "length": ("ln(1 + ln(1 + n_words))", 0.05),
+    "word_length": ("ln((word_chars + 100) / (n_words + 20))", 0.04),
+    "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.04),
+    "repetition": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.08),
 }
 _AXES = list(VECTOR)
+_PAIRS = [(a, b) for i, a in enumerate(_AXES) for b in _AXES[:i + 1]]
 
 # What a text is compared with, and the least number of documents there; the first that suffices counts.
 KINDS = (
@@ -89,57 +96,73 @@ def text_statistics(docs: DataFrame, columns: list[str], text: str = "text") ->
 
 # Minimum covariance determinant ------------------------------------------------
 
-def with_group(vectors: DataFrame, table: DataFrame, group: list[str]) -> DataFrame:
-    """``vectors`` with their group's row of ``table``, if it has one.
+def with_factor(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group the centre, the Cholesky factor of the covariance, and half its log-determinant as ``size``."""
+    out = moments
+    for a, b in _PAIRS:
+        rest = F.col(f"cov_{b}_{a}")
+        for c in _AXES[:_AXES.index(b)]:
+            rest = rest - F.col(f"f_{a}_{c}") * F.col(f"f_{b}_{c}")
+        out = out.withColumn(f"f_{a}_{b}", F.sqrt(F.greatest(rest, F.lit(VECTOR[a][1] ** 2))) if a == b
+                             else rest / F.col(f"f_{b}_{b}"))
+    size = F.ln(F.lit(1.0))
+    for a in _AXES:
+        size = size + F.ln(f"f_{a}_{a}")
+    return out.select(*keys, size.alias("size"), *[f"mean_{a}" for a in _AXES], *[f"f_{a}_{b}" for a, b in _PAIRS])
 
-    Sources can be many.  Languages are few, and their rows go to every task, so
-    that the texts of one need not meet in one place.
-    """
-    return vectors.join(table if "source_group" in group else F.broadcast(table), group, "left")
 
+def moments(scale: float = 1.0) -> list[Column]:
+    """Aggregates for the means and covariances of the transformed statistics."""
+    return [*[F.avg(a).alias(f"mean_{a}") for a in _AXES],
+            *[(scale * F.covar_pop(b, a)).alias(f"cov_{b}_{a}") for a, b in _PAIRS]]
 
-def with_factor(moments: DataFrame, group: list[str]) -> DataFrame:
-    """Per group the centre and the Cholesky factor of the covariance, with the least spreads added."""
-    out = moments
-    for i, a in enumerate(_AXES):
-        for j, b in enumerate(_AXES[:i + 1]):
-            rest = F.col(f"cov_{b}_{a}") + (F.lit(VECTOR[a][1] ** 2) if i == j else F.lit(0.0))
-            for c in _AXES[:j]:
-                rest = rest - F.col(f"f_{a}_{c}") * F.col(f"f_{b}_{c}")
-            out = out.withColumn(f"f_{a}_{b}", F.sqrt(rest) if i == j else rest / F.col(f"f_{b}_{b}"))
-    return out.select(*group, *[f"mean_{a}" for a in _AXES],
-                      *[f"f_{a}_{b}" for i, a in enumerate(_AXES) for b in _AXES[:i + 1]])
-
-
-def with_distance(vectors: DataFrame, estimate: DataFrame, group: list[str], into: str = "distance") -> DataFrame:
-    """Each vector's squared Mahalanobis distance from its group's centre; null where the group has no estimate."""
-    out = with_group(vectors, estimate, group)
+
+def spread_out(table: DataFrame, few: bool) -> DataFrame:
+    """``table``, sent whole to every task if its rows are few, so that a large group need not meet in one place."""
+    return F.broadcast(table) if few else table
+
+
+def with_distance(vectors: DataFrame, estimate: DataFrame, group: list[str], few: bool, how: str = "left") -> DataFrame:
+    """Each vector's squared Mahalanobis ``distance`` from its group's centre; null where the group has no estimate."""
+    out, distance = vectors.join(spread_out(estimate, few), group, how), F.lit(0.0)
     for i, a in enumerate(_AXES):
         rest = F.col(a) - F.col(f"mean_{a}")
         for b in _AXES[:i]:
             rest = rest - F.col(f"f_{a}_{b}") * F.col(f"z_{b}")
         out = out.withColumn(f"z_{a}", rest / F.col(f"f_{a}_{a}"))
-    distance = sum((F.col(f"z_{a}") * F.col(f"z_{a}") for a in _AXES[1:]), F.col(f"z_{_AXES[0]}") * F.col(f"z_{_AXES[0]}"))
-    return out.select(*vectors.columns, distance.alias(into))
-
-
-def central_estimate(vectors: DataFrame, group: list[str], least: int = MIN_GROUP, steps: int = STEPS) -> DataFrame:
-    """Minimum-covariance-determinant centre and spread of each group of at least ``least`` ``vectors``."""
-    quartiles = vectors.groupBy(*group).agg(
-        F.count("*").alias("members"), *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(a) for a in _AXES])
-    spread = lambda a: F.pow((F.col(a)[2] - F.col(a)[0]) / 1.349, F.lit(2.0))
-    estimate = stored(with_factor(quartiles.where(F.col("members") >= least).select(
-        *group, *[F.col(a)[1].alias(f"mean_{a}") for a in _AXES],
-        *[(spread(a) if a == b else F.lit(0.0)).alias(f"cov_{b}_{a}")
-          for i, a in enumerate(_AXES) for b in _AXES[:i + 1]]), group), "centre")
-    for _ in range(steps):
-        measured = with_distance(vectors, estimate, group).where("distance IS NOT NULL")
-        reach = measured.groupBy(*group).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
-        core = with_group(measured, reach, group).where("distance <= reach")
-        estimate = stored(with_factor(core.groupBy(*group).agg(
-            *[F.avg(a).alias(f"mean_{a}") for a in _AXES],
-            *[F.covar_pop(b, a).alias(f"cov_{b}_{a}") for i, a in enumerate(_AXES) for b in _AXES[:i + 1]]), group), "centre")
-    return estimate
+        distance = distance + F.col(f"z_{a}") * F.col(f"z_{a}")
+    return out.withColumn("distance", distance)
+
+
+def first_estimates(vectors: DataFrame, group: list[str], least: int) -> DataFrame:
+    """Two estimates of each group of at least ``least`` ``vectors``, told apart by ``start``."""
+    whole = stored(vectors.groupBy(*group).agg(
+        F.count("*").alias("members"), *moments(),
+        *[F.percentile_approx(a, [0.25, 0.5, 0.75], 1000).alias(f"quartiles_{a}") for a in _AXES],
+    ).where(F.col("members") >= least), "moments")
+    spread = lambda q: F.pow((q[2] - q[0]) / 1.349, F.lit(2.0))
+    robust = whole.select(*group, F.lit(0).alias("start"), *[F.col(f"quartiles_{a}")[1].alias(f"mean_{a}") for a in _AXES],
+                          *[(spread(F.col(f"quartiles_{a}")) if a == b else F.lit(0.0)).alias(f"cov_{b}_{a}") for a, b in _PAIRS])
+    plain = whole.withColumn("start", F.lit(1)).select(robust.columns)
+    return stored(with_factor(robust.union(plain), [*group, "start"]), "centre")
+
+
+def central_estimate(vectors: DataFrame, group: list[str], least: int = MIN_GROUP) -> tuple[DataFrame, bool]:
+    """Minimum-covariance-determinant estimate of each group of at least ``least`` ``vectors``, and whether they are few."""
+    keys = [*group, "start"]
+    estimate = first_estimates(vectors, group, least)
+    few = estimate.count() <= 2 * FEW_ESTIMATES
+    for step in range(MAX_STEPS):
+        measured = with_distance(vectors, estimate, group, few, "inner").select(*keys, *_AXES, "distance")
+        reach = measured.groupBy(*keys).agg(F.percentile_approx("distance", CORE, 1000).alias("reach"))
+        core = measured.join(spread_out(reach, few), keys).where("distance <= reach")
+        before, estimate = estimate, stored(with_factor(core.groupBy(*keys).agg(*moments(CORE_SPREAD)), keys), "centre")
+        # The first estimates rest on all of a group and not on its core, so they are no measure yet.
+        if step and (estimate.join(before.select(*keys, F.col("size").alias("before")), keys)
+                     .where(F.col("before") - F.col("size") > SETTLED).isEmpty()):
+            break
+    best = estimate.groupBy(*group).agg(F.min_by(F.struct(*estimate.columns[len(keys):]), F.struct("size", "start")).alias("e"))
+    return stored(best.select(*group, "e.*").drop("size"), "centre"), few
 
 
 def judge_quality(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -153,9 +176,9 @@ def judge_quality(docs: DataFrame, columns: list[str]) -> DataFrame:
     passed = vectors.where(~F.col("base_failed")).select(*_KEYS, *_AXES)
     judged, waiting, distances = vectors, passed.select(*_KEYS).distinct(), []
     for group, least in KINDS:
-        estimate = central_estimate(passed, group, least)
+        estimate, few = central_estimate(passed, group, least)
         distances.append(f"distance_{len(distances)}")
-        judged = with_distance(judged, estimate, group, distances[-1])
+        judged = with_distance(judged, estimate, group, few).select(*judged.columns, F.col("distance").alias(distances[-1]))
         waiting = waiting.join(estimate, group, "left_anti")
         if waiting.isEmpty():
             break

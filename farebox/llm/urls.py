@@ -60,7 +60,8 @@ class RuleSweep:
             rank = (len(host) + len(path), len(host), verdict == "block", host + path, verdict)
             paths = by_key.setdefault(key, {})
             paths[path] = max(rank, paths.get(path, rank))
-        self.rules = sorted(by_key.items())
+        # Only the lengths that rules have are tried on a path, which may be very long.
+        self.rules = [(key, paths, sorted({len(p) for p in paths})) for key, paths in sorted(by_key.items())]
         self.next, self.key, self.open = 0, "", []
 
     def move_to(self, key: str) -> None:
@@ -75,8 +76,7 @@ class RuleSweep:
     def best(self, key: str, path: str) -> tuple | None:
         if key != self.key:
             self.move_to(key)
-        ends = [*range(len(path) + 1)] if self.open else []
-        return max((paths[path[:end]] for _, paths in self.open for end in ends if path[:end] in paths), default=None)
+        return max((paths[path[:end]] for _, paths, ends in self.open for end in ends if path[:end] in paths), default=None)
 
 
 def sweeper(block: list[tuple[str, str, str, str]]):
