@@ -30,10 +30,10 @@ from farebox.sources.tables import read_table
 WINDOW = 64                  # bytes the network reads before its state starts afresh
 HIDDEN = 8                   # state size of each direction
 WINDOWS_PER_LANGUAGE = 400   # bound of the training sample
-MAX_LANGUAGES = 200          # the most frequent labels are learned
 MAX_PER_DOCUMENT = 8         # windows taken from one document where documents are few
 STEPS = 140                  # training steps, each over ``batch`` windows
 UNKNOWN = "und"
+MIN_LEAD = 1 / 15            # how far from chance to certainty a score must come for a text to be in a language
 LANES = 1024                 # windows run side by side
 
 # Upper-case ASCII letters read as lower-case ones.
@@ -170,9 +170,9 @@ def sample_windows(labelled: DataFrame, text: str, lang: str, key: str,
 
     Rows and window positions are chosen by a hash of ``key``, so copies of one
     text give different windows and the sample does not depend on partitions.
+    Every label is learned; they name languages, so there are thousands at most.
     """
-    counts = (labelled.groupBy(F.col(lang).alias("lang")).count()
-              .orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    counts = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy("lang").collect()
     if not counts:
         return []
     steps = 1 << 30
@@ -241,17 +241,23 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")))
 
 
-def keep_known_languages(docs: DataFrame, min_score: float = 0.3) -> DataFrame:
+def least_score(languages: int, lead: float = MIN_LEAD) -> float:
+    """The score that the best of ``languages`` must reach, which even by chance has an equal share."""
+    chance = 1 / languages
+    return min(chance + lead * (1 - chance), 0.99)
+
+
+def keep_known_languages(docs: DataFrame, lead: float = MIN_LEAD) -> DataFrame:
     """Drop documents without a recognisable language; fill in a missing ``lang`` of the others.
 
-    A document goes if it holds no letter or no language reaches ``min_score``
-    over its bytes.  Where nothing can be learned, only texts without letters go.
+    A document goes if it holds no letter or its best language does no better than
+    chance by ``lead``.  Where nothing can be learned, only texts without letters go.
     """
     languages, weights = learn(docs.where(~held_out(F.col("doc_id"))))
     found = free_name(docs, "found")
     scored = docs.withColumn(found, predict(F.col("text"), languages, weights))
     if not languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return (scored.where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= min_score))
+    return (scored.where((F.col(found)["lang"] != UNKNOWN) & (F.col(found)["score"] >= least_score(len(languages), lead)))
             .select(*[F.coalesce("lang", F.col(found)["lang"]).alias("lang") if c == "lang" else F.col(f"`{c}`")
                       for c in docs.columns]))

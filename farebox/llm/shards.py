@@ -9,6 +9,9 @@ The shard depends on the record's id and the number of shards only: the shard
 whose hash with the id is highest wins, so with one more shard, records move to
 the new one and nowhere else.
 
+Equal rows have equal hashes.  Where a row occurs over ``MANY_COPIES`` times, its
+copies are numbered and hashed with their numbers, so that they spread like others.
+
 Defined results: a null text counts as the empty one.  Records that repeat, also
 whole rows, are all kept.  Records without an id share one shard.
 """
@@ -22,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.scratch import free_name
+from farebox.llm.scratch import free_name, stored
 from farebox.session import scratch_path
 from farebox.sources.tables import read_table
 
 SHARDS = 16
 BUCKET_BYTES = 32 << 20
+MANY_COPIES = 1000
 SEED = 20_240
 
 
@@ -53,6 +57,20 @@ def bucket_shuffler(shard: str, bucket: str, mark: str, slot: str, seed: int):
     return shuffle
 
 
+def with_mark(records: DataFrame, mark: str, seed: int = SEED) -> DataFrame:
+    """``records`` with a hash of each row; copies of very frequent rows get different ones."""
+    columns = [F.col(f"`{c}`") for c in records.columns]
+    marked = records.withColumn(mark, F.xxhash64(*columns, F.lit(seed)))
+    frequent = stored(marked.groupBy(mark).count().where(F.col("count") > MANY_COPIES).select(mark), "frequent")
+    if frequent.isEmpty():
+        return marked
+    count, copy = free_name(marked, "count"), free_name(marked, "copy")
+    copies = (marked.join(frequent, mark, "left_semi").groupBy(*columns).agg(F.count("*").alias(count))
+              .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(count)))))
+    return marked.join(frequent, mark, "left_anti").select(*columns, mark).union(
+        copies.select(*columns, F.xxhash64(*columns, F.lit(seed), F.col(copy)).alias(mark)))
+
+
 def write_shards(records: DataFrame, path: str, key: str = "doc_id", text: str = "text", shards: int = SHARDS,
                  bucket_bytes: int = BUCKET_BYTES, seed: int = SEED) -> DataFrame:
     """Write ``records`` below ``path``, one folder a shard and one file a bucket, and read them back.
@@ -63,11 +81,11 @@ def write_shards(records: DataFrame, path: str, key: str = "doc_id", text: str =
     total = records.agg(F.sum(text_bytes(F.col(text)))).first()[0] or 0
     buckets = -(-total // (shards * bucket_bytes)) or 1
     shard, bucket, slot, mark = (free_name(records, x) for x in ("shard", "bucket", "slot", "mark"))
-    scattered = (records
-                 .withColumn(mark, F.xxhash64(*[F.col(f"`{c}`") for c in records.columns], F.lit(seed)))
+    scattered = (with_mark(records, mark, seed)
                  .withColumn(shard, shard_of(F.col(key), shards, seed))
                  .withColumn(bucket, F.pmod(mark, F.lit(buckets)))
-                 .withColumn(slot, F.lit(0).cast("long")))
+                 .withColumn(slot, F.lit(0).cast("long"))
+                 .repartition(shards * buckets, shard, bucket))   # a task's share stays that of a few buckets
     shuffled = scattered.groupBy(shard, bucket).applyInArrow(
         bucket_shuffler(shard, bucket, mark, slot, seed), scattered.schema)
     shuffled.drop(mark).write.partitionBy(shard).parquet(path)
