@@ -11,6 +11,8 @@ whole-stage code generation with no Python in the hot path.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,14 +207,14 @@ def landing_bad_lines(lines: DataFrame) -> DataFrame:
 def not_csv_files(lines: DataFrame) -> DataFrame:
     """Files whose header does not name a pickup time: saved error pages and the like.
 
-    One aggregation per file gives its line count and its first line.
+    The first lines alone tell which files these are; only their lines are counted.
     """
-    per_file = lines.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("line_count"),
-        F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("first_line"))
+    first = (lines.where(F.col("line_number") == 1).groupBy("file_name").agg(F.max("line").alias("first_line"))
+             .withColumnRenamed("file_name", "found"))
     names = F.transform(F.split("first_line", ",", -1), normalize_name)
-    return (per_file.where(F.col("first_line").isNotNull()
-                           & ~F.array_contains(names, PICKUP_COLUMN))
+    others = first.where(F.col("first_line").isNotNull() & ~F.array_contains(names, PICKUP_COLUMN))
+    return (lines.select("file_name").join(broadcast_if_small(others), F.col("file_name").eqNullSafe(F.col("found")))
+            .groupBy("file_name", "first_line").agg(F.count(F.lit(1)).alias("line_count"))
             .select("file_name", "line_count", "first_line"))
 
 
@@ -252,8 +254,12 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
 
 
 def month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
-    """Lines of the files named for any of ``months``, from every feed."""
-    return lines.where(file_month(F.col("file_name")).isin(*months))
+    """Lines of the files named for any of ``months``, from every feed.
+
+    The month inside the name cannot reach the scan as a filter, but that the name holds it can.
+    """
+    holds_month = reduce(or_, [F.col("file_name").contains(m) for m in months], F.lit(False))
+    return lines.where(holds_month & file_month(F.col("file_name")).isin(*months))
 
 
 def missing_month_files(lines: DataFrame, months: Sequence[str]) -> DataFrame:
