@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.functions.values import (null_if_token, parse_double, parse_integer,
                                       parse_timestamp, unquote)
 from farebox.operators.joins import broadcast_if_small
+from farebox.operators.profiling import rows_of_hashes
 from farebox.schema import (KNOWN_RAW_COLUMNS, RAW_INT_COLUMNS, RAW_STRING_COLUMNS,
                             RAW_TIMESTAMP_COLUMNS)
 
@@ -224,9 +225,10 @@ def normalize_headers(lines: DataFrame) -> DataFrame:
 
 
 def landing_repeated_lines(lines: DataFrame) -> DataFrame:
-    """Data lines occurring more than once within one file."""
-    return (lines.where(F.col("line_number") > 1)
-            .groupBy("file_name", "line")
+    """Data lines occurring more than once within one file; of the others only hashes are shuffled."""
+    data = lines.where(F.col("line_number") > 1).select("file_name", "line", "line_number")
+    likely = rows_of_hashes(data, ["file_name", "line"], F.count(F.lit(1)).alias("n"), where=F.col("n") > 1)
+    return (likely.groupBy("file_name", "line")
             .agg(F.count(F.lit(1)).alias("occurrences"),
                  F.min("line_number").alias("first_line_number"))
             .where(F.col("occurrences") > 1))
