@@ -50,35 +50,40 @@ def mark_column(fact: DataFrame, col: str = "trip_date"):
 
 
 def incremental_filter(df: DataFrame, mark, col: str = "trip_date") -> DataFrame:
-    """Rows dated on or after the mark (a date, or a column such as :func:`mark_column`)."""
+    """Rows dated on or after the mark (a date, or a column such as :func:`mark_column`).
+
+    Without a mark these are all rows: for callers that read only the days since the mark.
+    """
+    if mark is None:
+        return df
     bound = mark if isinstance(mark, Column) else F.lit(mark)
     return df.where(F.col(col) >= bound)
 
 
-def stored_keys_since(fact: DataFrame, mark: dt.date,
+def stored_keys_since(fact: DataFrame, mark: dt.date | None,
                       key: tuple[str, ...] = ROUTE_KEY,
                       fact_rows: int | None = None) -> DataFrame:
-    """Distinct stored keys a batch dated on or after ``mark`` can hit.
+    """Stored keys a batch dated on or after ``mark`` can hit, for semi and anti joins.
 
     With the fact's own high-water mark these are the keys of its last day:
     at most one per route, however long the history.  They are broadcast
     once a count proves that, so the anti join filters trips before the
     rollup without shuffling them; a larger side is left to a shuffle join.
     A known row count of the whole fact within the bound is proof enough
-    and saves the count.
+    and saves the count, and the shuffle that would make the keys distinct.
     """
-    stored = fact.where(F.col("trip_date") >= F.lit(mark)).select(*key).distinct()
+    stored = incremental_filter(fact, mark).select(*key)
     if fact_rows is not None and fact_rows <= DEFAULT_BROADCAST_MAX_ROWS:
         return F.broadcast(stored)
-    return broadcast_if_small(stored)
+    return broadcast_if_small(stored.distinct())
 
 
-def route_batch(valid: DataFrame, mark: dt.date) -> DataFrame:
+def route_batch(valid: DataFrame, mark: dt.date | None) -> DataFrame:
     """The route-grain batch of an incremental load, in fact column order."""
     return route_fact_rows(daily_route_rollup(incremental_filter(valid, mark)))
 
 
-def insert_if_absent(batch: DataFrame, fact: DataFrame, mark: dt.date,
+def insert_if_absent(batch: DataFrame, fact: DataFrame, mark: dt.date | None,
                      key: tuple[str, ...] = ROUTE_KEY,
                      fact_rows: int | None = None) -> DataFrame:
     """Batch rows whose key the fact does not hold; stored rows always win.

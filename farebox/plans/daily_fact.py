@@ -37,6 +37,9 @@ log = logging.getLogger(__name__)
 DAILY_ROUTES = Table("fact_daily_routes", FACT_DAILY_ROUTES_SCHEMA, "trip_date")
 GRAINS = ("route", "first_group")
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"      # Spark's name for the part of rows without a date
+FILES_PER_DAY = 4                           # at most, where a load brings one day or two
+FEW_DAYS, ONE_TASK_BYTES = 4, 8 << 20       # stored days that one task checks faster than several
+ONE_TASK_TRIPS = 50_000                     # trips that one task rolls up faster than several
 
 RawInput = DataFrame | Callable[[dt.date], DataFrame]
 
@@ -50,28 +53,35 @@ def new_fact_rows(raw: RawInput, change: Change, grain: str = "route") -> DataFr
     """Rows an incremental load adds.
 
     ``raw`` is the raw trips, or a function that, given the fact's mark,
-    returns raw trips holding at least every row dated on or after it (so a
-    caller can read only those days).
+    returns the raw trips dated on or after it (so a caller can read only
+    those days).  Such trips are not compared with the mark again: Spark
+    compiles a date into the code of a query, so each of many loads would be
+    compiled, and start slowly, anew.
     """
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}")
     mark = fact_mark(change)
     recent = [day for day in change.parts(DAILY_ROUTES) if day >= mark.isoformat()]
     stored_rows = sum(change.parts(DAILY_ROUTES)[day]["rows"] for day in recent)
-    valid = incremental.incremental_filter(stage_valid_trips(raw(mark) if callable(raw) else raw), mark)
+    since = None if callable(raw) else mark
+    valid = incremental.incremental_filter(stage_valid_trips(raw(mark) if callable(raw) else raw), since)
     if grain == "route":
-        batch = incremental.route_batch(valid, mark)
+        batch = incremental.route_batch(valid, since)
     else:
         batch = incremental.first_group_per_route_day(rollups.daily_trip_rollup(valid))
-    return incremental.insert_if_absent(batch, change.read(DAILY_ROUTES, recent), mark, fact_rows=stored_rows)
+    return incremental.insert_if_absent(batch, change.read(DAILY_ROUTES, recent), None, fact_rows=stored_rows)
 
 
-def store_days(change: Change, rows: DataFrame, replaced: Iterable[str] | None = None) -> list[str]:
+def store_days(change: Change, rows: DataFrame, replaced: Iterable[str] | None = None,
+               few_days: bool = False) -> list[str]:
     """Write fact rows by date; returns the dates written.
 
     The rows are added to their dates, or are all that the dates ``replaced`` hold from then on.
+    Rows of a ``few_days`` are written by a few tasks as they are; those of many are first shuffled
+    by date, or each task would write a file for each date.
     """
-    written = change.write(rows.repartition("trip_date"), "trip_date", DAILY_ROUTES.name).get(DAILY_ROUTES.name, {})
+    dealt = rows.coalesce(FILES_PER_DAY) if few_days else rows.repartition("trip_date")
+    written = change.write(dealt, "trip_date", DAILY_ROUTES.name).get(DAILY_ROUTES.name, {})
     if NO_DATE in written:
         raise quality.QualityCheckError("fact constraints failed: not_null:trip_date", ["not_null:trip_date"])
     if replaced is None:
@@ -85,10 +95,15 @@ def store_days(change: Change, rows: DataFrame, replaced: Iterable[str] | None =
 def count_days(change: Change, days: Iterable[str]) -> dict[str, int]:
     """Note the rows and repeated keys of some dates; returns the nulls in each declared column.
 
-    One aggregation does it all, and one row a date reaches the driver.
+    One aggregation does it all, and one row a date reaches the driver.  A few small
+    files are read by one task, which needs no shuffle to group their rows.
     """
+    days = list(days)
     columns = [c for c in FACT_NOT_NULL_COLUMNS if c != "trip_date"]
-    per_key = change.read(DAILY_ROUTES, days).groupBy(*ROUTE_KEY).agg(
+    rows = change.read(DAILY_ROUTES, days)
+    if len(days) <= FEW_DAYS and change.stored_bytes(DAILY_ROUTES, days) <= ONE_TASK_BYTES:
+        rows = rows.coalesce(1)
+    per_key = rows.groupBy(*ROUTE_KEY).agg(
         F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in columns])
     per_day = per_key.groupBy("trip_date").agg(
         F.sum("rows").alias("rows"), F.count_if(F.col("rows") > 1).alias("repeated"), *[F.sum(f"no_{c}").alias(c) for c in columns])
@@ -129,7 +144,7 @@ def add_new_keys(change: Change, raw: RawInput, grain: str = "route", full_refre
     """Incremental load within a change: new keys only, stored rows never change."""
     if full_refresh:
         change.clear(DAILY_ROUTES)
-    return check_fact(change, store_days(change, new_fact_rows(raw, change, grain)))
+    return check_fact(change, store_days(change, new_fact_rows(raw, change, grain), few_days=callable(raw)))
 
 
 def recompute_days(change: Change, raw: DataFrame, days: Iterable[dt.date]) -> list[dict]:
@@ -255,19 +270,25 @@ def replay_daily(raw: DataFrame, warehouse: Warehouse) -> int:
     high-water mark, so the step reads just the days from the mark to
     ``d``: each day's rows are read about twice over the whole replay
     instead of once per step.  Of the fact, too, it reads only the last date.
+    Many days hold few trips; one task rolls these up without a shuffle.
     """
     spark = raw.sparkSession
     work_path = scratch_path(spark, "raw_by_pickup_day")  # unique: only this run writes it
     try:
         loadable = raw.where(valid_trip_condition()).select(*VALID_TRIP_INPUT_COLUMNS)
         by_day = store_by_pickup_day(loadable, work_path)
-        dates = [r[0] for r in by_day.select("pickup_day").distinct()
-                 .orderBy("pickup_day").collect()]
-        for d in dates:
-            load_daily_fact(lambda mark, d=d: replay_step_input(by_day, mark, d), warehouse, "route")
+        trips = {r["pickup_day"]: r["count"] for r in by_day.groupBy("pickup_day").count().collect()}
+
+        def step_input(mark: dt.date, day: dt.date) -> DataFrame:
+            rows = replay_step_input(by_day, mark, day)
+            few = sum(n for d, n in trips.items() if mark <= d <= day) <= ONE_TASK_TRIPS
+            return rows.coalesce(1) if few else rows
+
+        for day in sorted(trips):
+            load_daily_fact(lambda mark, day=day: step_input(mark, day), warehouse, "route")
     finally:
         _remove_own_scratch(spark, work_path)
-    return len(dates)
+    return len(trips)
 
 
 def replay_daily_loads(spark: SparkSession, tables_dir: str) -> DataFrame:

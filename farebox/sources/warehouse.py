@@ -113,6 +113,12 @@ class Change:
             return self.spark.createDataFrame([], table.schema)
         return self.spark.read.schema(table.schema).parquet(*folders)
 
+    def stored_bytes(self, table: Table, parts: Iterable[str]) -> int:
+        """The size of some parts' files."""
+        records, warehouse = self.parts(table), self.warehouse
+        return sum(warehouse._fs.getContentSummary(warehouse._path(f"{warehouse.path}/{folder}")).getLength()
+                   for p in parts if p in records for folder in records[p]["folders"])
+
     def write(self, rows: DataFrame, part: str, table: Column | str) -> dict[str, dict[str, str]]:
         """Write rows to a new data folder; returns its folders by table and part.
 

@@ -100,6 +100,43 @@ def test_replay_job_equals_full_refresh(spark, fact, tmp_path):
     assert sorted(map(repr, got)) == sorted(map(repr, want))
 
 
+@pytest.mark.parametrize("one_task_trips", [daily_fact.ONE_TASK_TRIPS, 0])
+def test_each_replayed_load_takes_few_jobs(spark, fact, monkeypatch, one_task_trips):
+    monkeypatch.setattr(daily_fact, "ONE_TASK_TRIPS", one_task_trips)
+    context, load, jobs = spark.sparkContext, daily_fact.load_daily_fact, []
+
+    def next_job():
+        group = f"replay-{one_task_trips}-{len(jobs)}"
+        context.setJobGroup(group, "")
+        context.parallelize([1], 1).count()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return max(context.statusTracker().getJobIdsForGroup(group))
+
+    def counted(*args):
+        before = next_job()
+        load(*args)
+        jobs.append(0)
+        jobs[-1] = next_job() - before - 1
+
+    monkeypatch.setattr(daily_fact, "load_daily_fact", counted)
+    days = range(1, 5)
+    trips = [trip(f"2021-01-0{d} 0{h}:00:00", pu=h, do=d) for d in days for h in (1, 1, 2, 3)]
+    assert daily_fact.replay_daily(raw(spark, *trips), fact) == len(jobs) == 4
+    assert max(jobs) <= (3 if one_task_trips else 4)       # stored keys, (shuffle,) write, check
+    found = sorted((r.trip_date.day, r.pickup_location_id, r.trip_count) for r in fact.read(DAILY_ROUTES).collect())
+    assert found == [(d, pu, 2 if pu == 1 else 1) for d in days for pu in (1, 2, 3)]
+
+
+def test_loads_of_different_days_share_their_compiled_code(spark, fact):
+    """A date in a filter would be compiled into the code of each load's query."""
+    daily_fact.load_daily_fact(raw(spark, trip("2021-01-02 08:00:00")), fact)
+    now = raw(spark, trip("2021-01-02 08:00:00"), trip("2021-01-03 08:00:00"))
+    rows = daily_fact.new_fact_rows(lambda mark: now, fact.begin())
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "2021-01-02" not in plan and "18629" not in plan     # the mark, also as days since 1970
+    assert [r.trip_date for r in rows.collect()] == [dt.date(2021, 1, 3)]
+
+
 def test_replay_step_reads_only_days_from_mark(spark, tmp_path):
     data = raw(spark, *[trip(f"2021-01-0{d} 08:00:00") for d in range(1, 8)], trip(None))
     by_day = daily_fact.store_by_pickup_day(data, str(tmp_path / "by_day"))
