quality_history: read each month's trips once for all 18 tests

Symptom: Testing a month read its raw trips twice, shuffled its trip ids twice, and read them back to join them with those of earlier months.
Evidence: On 2.8 million trips quality_history read 37.7 million rows, shuffled 447 MB and used 498 CPU seconds a GB; the join's sorts held up to 86 MB in a task.
Fix: Trip ids are written without a shuffle, the null counts are observed during that write, and one grouping over this and earlier months' ids replaces the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 672 -> 517 s, shuffle 4.47 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 5.20 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 386 -> 403 MB; at 6 GB of input CPU 2548 -> 2011 s, shuffle 26.85 -> 17.93 GB, spill 0.00 -> 0.00 GB, read 43.12 -> 31.22 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 616 -> 547 s, shuffle 4.49 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 5.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 386 -> 403 MB.

@@ -53,24 +53,38 @@ _RAW_SOURCE = {
 }
 
 
-def declared_null_tests_from_raw(raw: DataFrame, relations=("raw_trips", "stg_trips", "fact_trips"),
-                                 fact_trip_id: Column | None = None) -> DataFrame:
-    """The declared not-null tests of the layers derived from ``raw``, in one scan.
+def declared_null_counts(relations: Sequence[str] = ("raw_trips", "stg_trips", "fact_trips"),
+                         fact_trip_id: Column | None = None) -> list[Column]:
+    """The null counts behind :func:`declared_null_tests_from_raw`, as aggregates over raw columns.
 
-    Staging and the trip fact rename raw columns without changing a value,
-    so their null counts are counts over raw columns; one aggregation over
-    the raw table serves every layer instead of one scan per layer.
-    ``fact_trip_id`` is the trip id expression over raw columns.
+    A pass that reads the raw rows for another purpose can observe them on its way.
     """
-    tests = [(rel, col) for rel, col in DECLARED_NOT_NULL if rel in relations]
     exprs = []
-    for i, (rel, col) in enumerate(tests):
+    for i, (rel, col) in enumerate(t for t in DECLARED_NOT_NULL if t[0] in relations):
         if rel == "fact_trips" and col == "trip_id":
             src = fact_trip_id
         else:
             src = F.col(col if rel == "raw_trips" else _RAW_SOURCE.get(col, col))
         exprs.append(F.count_if(src.isNull()).alias(f"n{i}"))
-    counts = raw.agg(*exprs)
+    return exprs
+
+
+def declared_null_tests_from_raw(raw: DataFrame, relations=("raw_trips", "stg_trips", "fact_trips"),
+                                 fact_trip_id: Column | None = None,
+                                 observed: Mapping[str, int] | None = None) -> DataFrame:
+    """The declared not-null tests of the layers derived from ``raw``, in one scan.
+
+    Staging and the trip fact rename raw columns without changing a value,
+    so their null counts are counts over raw columns; one aggregation over
+    the raw table serves every layer instead of one scan per layer.
+    ``fact_trip_id`` is the trip id expression over raw columns.  Where an earlier
+    pass has ``observed`` the :func:`declared_null_counts`, ``raw`` is not read again.
+    """
+    tests = [(rel, col) for rel, col in DECLARED_NOT_NULL if rel in relations]
+    if observed is None:
+        counts = raw.agg(*declared_null_counts(relations, fact_trip_id))
+    else:
+        counts = raw.sparkSession.range(1).select(*[F.lit(n).alias(name) for name, n in observed.items()])
     entries = ", ".join(f"'{rel}', '{col}', n{i}" for i, (rel, col) in enumerate(tests))
     return counts.selectExpr(f"stack({len(tests)}, {entries}) as (relation, column_name, failures)") \
         .select("relation", F.lit("not_null").alias("check_name"), "column_name",

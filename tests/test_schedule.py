@@ -8,6 +8,7 @@ from farebox.operators.profiling import audit_rows
 from farebox.operators.trips import settled_trip_fact, trip_fact
 from farebox.plans import daily_fact, group_fact, ingest, schedule, trip_fact as trip_fact_plan
 from farebox.plans.daily_fact import DAILY_ROUTES
+from farebox.plans.ingest import RAW_TRIPS
 from farebox.plans.quality_history import HISTORY, record_month
 from farebox.plans.trip_fact import TRIP_FACT
 from farebox.sources.csv_files import MissingMonthFile
@@ -109,6 +110,32 @@ def test_history_shows_which_month_broke_which_test(spark, tmp_path):
     assert [(r.failures, r.new_failures, r.passed) for r in vendors] == [(0, 0, True), (1, 1, False), (3, 2, False)]
 
 
+def test_a_months_trips_are_read_once_for_all_its_tests(spark, tmp_path):
+    warehouse, seen = Warehouse(spark, str(tmp_path / "w")), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    trips = [trip("2021-01-01 08:00:00"), trip("2021-01-01 08:00:00"), trip("2021-01-01 09:00:00", vendor=None)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(trips, 2).map(counted), RAW_TRIPS.schema)
+    run_change(warehouse, lambda change: record_month(change, rows, "2021-01"))
+    assert seen.value == len(trips)
+    assert warehouse.read(HISTORY).where("NOT passed").count() == 4
+
+
+def test_history_of_empty_months_and_of_ids_with_nulls(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    nameless = trip(None, vendor=None, pu=None)
+    for month, trips in {"2021-01": [], "2021-02": [nameless], "2021-03": [], "2021-04": [nameless, nameless]}.items():
+        run_change(warehouse, lambda change: record_month(change, raw(spark, *trips), month))
+    history = warehouse.read(HISTORY).orderBy("load_month").collect()
+    assert len(history) == 72
+    assert [(r.failures, r.new_failures) for r in history if r.check_name == "unique"] == [(0, 0), (0, 0), (0, 0), (1, 1)]
+    assert [(r.failures, r.new_failures) for r in history if (r.relation, r.column_name) == ("fact_trips", "vendor_id")] \
+        == [(0, 0), (1, 1), (1, 0), (3, 2)]
+
+
 def test_audit_finds_rows_stored_too_often_or_never(spark):
     a, b, c = trip("2021-01-01 08:00:00"), trip("2021-01-01 09:00:00", total=float("nan")), trip("2021-01-01 10:00:00", vendor=None)
     negative_zero = trip("2021-01-01 11:00:00", distance=-0.0), trip("2021-01-01 11:00:00", distance=0.0)
