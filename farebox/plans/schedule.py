concurrent_month_loads: recompute the fact once a run, and read each month once

Symptom: Runs of one backfill rolled up their dates at the same moment. Only one could publish; the others threw their work away and rolled up again. Each run also read the raw source twice.
Evidence: On 2.8 million trips in three months the job read 35.4 million rows, shuffled 405 MB and used 618 CPU seconds a GB.
Fix: Runs still write their raw rows side by side, but take turns at the fact, so none has to start over for another. A run finds its dates in the rows it has stored, and writes them without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 535 -> 446 s, shuffle 2.50 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.64 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1573 -> 1255 s, shuffle 7.68 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 28.78 -> 20.71 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 546 -> 427 s, shuffle 2.00 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, nullcontext
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,31 +68,40 @@ def correct_month(spark: SparkSession, landing_dir: str, warehouse: Warehouse, m
     return tested_layers(warehouse, RAW_TRIPS)
 
 
-def load_month(warehouse: Warehouse, rows: DataFrame, month: str, attempts: int = 1) -> None:
+def load_month(warehouse: Warehouse, rows: DataFrame, month: str, attempts: int = 1,
+               turn: AbstractContextManager = nullcontext()) -> None:
     """Put one month's rows into the raw table and bring the daily fact up to date with them, in one commit.
 
     Loads of other months may run at the same time.  One that finds another commit
     in its way recomputes its dates from what is stored by then; its raw rows
-    are written once.
+    are written once.  Loads that share a lock as their ``turn`` write their raw rows
+    side by side, but update the fact one after the other, so none makes another start over.
     """
-    folders = warehouse.begin().write(rows, "load_month", RAW_TRIPS.name).get(RAW_TRIPS.name, {})
-    new_days = set(valid_trip_days(rows))
+    draft = warehouse.begin()
+    folders = draft.write(rows, "load_month", RAW_TRIPS.name).get(RAW_TRIPS.name, {})
+    draft.replace(RAW_TRIPS, [month], folders)
+    new_days = set(valid_trip_days(draft.read(RAW_TRIPS, folders)))
 
     def load(change: Change) -> None:
         days = new_days | set(valid_trip_days(change.read(RAW_TRIPS, [month])))
         change.replace(RAW_TRIPS, [month], folders)
         recompute_days(change, change.read(RAW_TRIPS), days)
 
-    run_change(warehouse, load, attempts)
+    with turn:
+        run_change(warehouse, load, attempts)
 
 
 def backfill_months(warehouse: Warehouse, raw: DataFrame, months: Sequence[str], at_once: int = 4) -> None:
     """Load several months by runs that overlap.  If some fail, the others still finish, and then this fails.
 
-    Each conflict means that another run published, so no run needs more attempts than there are months.
+    The runs take turns at the fact.  Backfills elsewhere may still publish in between:
+    a run tries again as often as there are months.
     """
+    turn = Lock()
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(load_month, warehouse, raw.where(F.col("load_month") == m), m, len(months)) for m in months]
+        # As a constant, the month needs no sort before the write.
+        runs = [pool.submit(load_month, warehouse, raw.where(F.col("load_month") == m).withColumn("load_month", F.lit(m)),
+                            m, len(months), turn) for m in months]
     for run in runs:
         run.result()
 

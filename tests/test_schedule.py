@@ -88,6 +88,43 @@ def test_overlapping_backfills_equal_a_full_refresh(spark, tmp_path):
     assert rows(warehouse.read(DAILY_ROUTES)) == expected
 
 
+def test_overlapping_loads_read_their_month_and_update_the_fact_once(spark, tmp_path, monkeypatch):
+    warehouse, seen, updates = Warehouse(spark, str(tmp_path / "w")), spark.sparkContext.accumulator(0), []
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    def update(*args):
+        updates.append(args)
+        return daily_fact.recompute_days(*args)
+
+    monkeypatch.setattr(schedule, "recompute_days", update)
+    trips = [trip("2021-01-01 08:00:00", month=m) for m in ("2021-01", "2021-02", "2021-03")]
+    data = spark.createDataFrame(spark.sparkContext.parallelize(trips, 1).map(counted), RAW_TRIPS.schema)
+    schedule.backfill_months(warehouse, data, ["2021-01", "2021-02", "2021-03"])
+    assert (len(updates), seen.value) == (3, 9)
+    assert warehouse.read(DAILY_ROUTES).first().trip_count == 3
+
+
+def test_a_load_starts_over_if_another_publishes_first(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path / "w"))
+    january, february = (raw(spark, trip("2021-01-05 08:00:00", month=m), trip(None, month=m)) for m in ("2021-01", "2021-02"))
+    between = [february]
+
+    def update(*args):
+        while between:
+            schedule.load_month(warehouse, between.pop(), "2021-02")
+        return daily_fact.recompute_days(*args)
+
+    monkeypatch.setattr(schedule, "recompute_days", update)
+    schedule.load_month(warehouse, january, "2021-01", attempts=2)
+    assert warehouse.read(DAILY_ROUTES).first().trip_count == 2
+    assert warehouse.read(RAW_TRIPS).count() == 4
+    schedule.load_month(warehouse, january.where("false"), "2021-01")        # an empty delivery empties the month
+    assert warehouse.read(DAILY_ROUTES).first().trip_count == 1
+
+
 def test_a_refresh_rewrites_only_replaced_months(spark, tables_dir):
     source = spark.read.parquet(f"{tables_dir}/trip_records.parquet").where("load_month <> '2021-02'")
     landed = ingest.ingest_monthly_files(spark, tables_dir).where("load_month = '2021-02'")
