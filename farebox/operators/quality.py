@@ -63,10 +63,11 @@ def check_not_null_columns(df: DataFrame, relation: str, cols: Sequence[str]) ->
     return unpivot_counts(null_counts(df, cols), relation, "not_null", cols)
 
 
-def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count") -> DataFrame:
-    """Key combinations held by more than one row; nulls compare equal."""
-    return (df.groupBy(*keys).agg(count_rows().alias(count_name))
-            .where(F.col(count_name) > 1))
+def duplicate_keys(df: DataFrame, keys: Sequence[str], count_name: str = "row_count",
+                   also: Column | None = None) -> DataFrame:
+    """Key combinations held by more than one row; nulls compare equal.  Those that meet ``also`` are always kept."""
+    repeated = F.col(count_name) > 1
+    return df.groupBy(*keys).agg(count_rows().alias(count_name)).where(repeated if also is None else repeated | also)
 
 
 def check_no_duplicates(df: DataFrame, relation: str, keys: Sequence[str],

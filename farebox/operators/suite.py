@@ -27,13 +27,16 @@ def declared_tests(raw: DataFrame, stg: DataFrame, fact: DataFrame,
                    relations: tuple[str, ...] = ("raw_trips", "stg_trips", "fact_trips")) -> DataFrame:
     """The 17 declared not-null tests (and the unique trip_id test) as a report.
 
-    Null counts of each relation come from one aggregation over it.
+    Null counts of each relation come from one aggregation over it; those of the trip
+    fact come with its unique test, if that is included, so the fact is read once.
     ``relations`` limits the not-null tests to some of the layers.
     """
     frames = {"raw_trips": raw, "stg_trips": stg, "fact_trips": fact}
     parts = []
-    for name, df in ((n, frames[n]) for n in relations):
-        cols = [c for rel, c in DECLARED_NOT_NULL if rel == name]
+    declared = {n: [c for rel, c in DECLARED_NOT_NULL if rel == n] for n in relations}
+    with_unique = declared.pop("fact_trips", []) if include_unique else []
+    for name, cols in declared.items():
+        df = frames[name]
         counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)])
         entries = ", ".join(f"'{c}', n{i}" for i, c in enumerate(cols))
         parts.append(counts.selectExpr(f"stack({len(cols)}, {entries}) as (column_name, failures)")
@@ -41,7 +44,7 @@ def declared_tests(raw: DataFrame, stg: DataFrame, fact: DataFrame,
                              "column_name", F.col("failures").cast("long").alias("failures"),
                              (F.col("failures") == 0).alias("passed")))
     if include_unique:
-        parts.append(unique_report(fact))
+        parts.append(unique_report(fact, not_null=with_unique))
     return union_reports(parts)
 
 
@@ -92,10 +95,28 @@ def declared_null_tests_from_raw(raw: DataFrame, relations=("raw_trips", "stg_tr
                 (F.col("failures") == 0).alias("passed"))
 
 
-def unique_report(fact: DataFrame, col: str = "trip_id", relation: str = "fact_trips") -> DataFrame:
-    """dbt ``unique``: distinct non-null values of ``col`` held by more than one row."""
-    repeated = duplicate_keys(fact.where(F.col(col).isNotNull()), [col]).agg(count_rows().alias("n"))
-    return repeated.select(*_rows(F.col("n"), relation, "unique", col))
+def unique_report(fact: DataFrame, col: str = "trip_id", relation: str = "fact_trips",
+                  not_null: Sequence[str] = ()) -> DataFrame:
+    """dbt ``unique``: distinct non-null values of ``col`` held by more than one row.
+
+    The not-null tests of the ``not_null`` columns can share its scan and its grouping.
+    Beside its value of ``col``, which is a hash, a row then counts for the text
+    ``null <column>`` once for each column that is null in it.
+    """
+    gaps = [f"null {c}" for c in not_null]
+    if gaps:
+        missing = [F.when(F.col(c).isNull(), F.lit(gap)) for c, gap in zip(not_null, gaps)]
+        fact = fact.select(F.explode(F.array(F.col(col), *missing)).alias(col))
+    is_gap = F.col(col).isin(gaps) if gaps else F.lit(False)
+    groups = duplicate_keys(fact.where(F.col(col).isNotNull()), [col], "n", also=is_gap)
+    counts = groups.agg(*[F.sum(F.when(F.col(col) == gap, F.col("n"))).alias(f"n{i}") for i, gap in enumerate(gaps)],
+                        F.count_if(~is_gap).alias(f"n{len(gaps)}"))
+    tests = [*[("not_null", c) for c in not_null], ("unique", col)]
+    entries = ", ".join(f"'{check}', '{c}', n{i}" for i, (check, c) in enumerate(tests))
+    return (counts.selectExpr(f"stack({len(tests)}, {entries}) as (check_name, column_name, failures)")
+            .select(F.lit(relation).alias("relation"), "check_name", "column_name",
+                    F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+            .withColumn("passed", F.col("failures") == 0))
 
 
 def run_rules(rules: Sequence[Mapping], relations: Mapping[str, DataFrame],

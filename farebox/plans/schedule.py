@@ -58,9 +58,9 @@ def correct_month(spark: SparkSession, landing_dir: str, warehouse: Warehouse, m
     parsed = parse_landed_files(spark, landing_dir, [month], [c for c in RAW_TRIPS.schema.fieldNames() if c != "load_month"])
 
     def load(change: Change) -> None:
-        days = set(valid_trip_days(change.read(RAW_TRIPS, [month])))
+        removed = change.read(RAW_TRIPS, [month])
         replace_months(change, parsed, [month])
-        days |= set(valid_trip_days(change.read(RAW_TRIPS, [month])))
+        days = valid_trip_days(removed.unionByName(change.read(RAW_TRIPS, [month])))
         refresh_months(change)
         recompute_days(change, change.read(RAW_TRIPS), days)
 

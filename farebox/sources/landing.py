@@ -101,10 +101,12 @@ def _type_group(col_name: str) -> str:
     return "double"
 
 
+# Steps from a field's text to its value.  An integer's number is a step of its own, as
+# Spark would match and convert the text again wherever the next step uses it.
 _PARSERS = {
-    "int": lambda x: parse_integer(x),
-    "double": lambda x: parse_double(x),
-    "timestamp": lambda x: parse_timestamp(x),
+    "int": (lambda x: parse_double(x), lambda number: parse_integer(number, as_double=number)),
+    "double": (lambda x: parse_double(x),),
+    "timestamp": (lambda x: parse_timestamp(x),),
 }
 
 
@@ -154,7 +156,7 @@ def parse_data_lines(lines: DataFrame, columns: Sequence[str] = KNOWN_RAW_COLUMN
     for i, c in enumerate(columns):
         groups.setdefault(_type_group(c), []).append(i)
     converted = [
-        F.transform(F.array(*[F.col("__txt")[i] for i in idx]), _PARSERS[g]).alias(f"__{g}")
+        reduce(F.transform, _PARSERS[g], F.array(*[F.col("__txt")[i] for i in idx])).alias(f"__{g}")
         for g, idx in groups.items() if g != "string"]
     typed = picked.select(*base, "__pos", "__width_ok", "__txt", *converted)
 

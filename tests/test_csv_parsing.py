@@ -2,9 +2,9 @@
 
 import pytest
 
-from farebox.functions.values import parse_double, parse_integer, unquote
+from farebox.functions.values import NUMBER_PATTERN, parse_double, parse_integer, unquote
 from farebox.operators import quality, suite
-from farebox.sources.landing import file_month, split_outside_quotes
+from farebox.sources.landing import file_month, parse_data_lines, split_outside_quotes
 
 
 def value(spark, text, column):
@@ -33,6 +33,15 @@ def test_only_plain_decimals_are_numbers(spark, text, number):
     assert value(spark, text, parse_integer) == (int(number) if number and number == int(number) else None)
 
 
+def test_a_field_is_matched_as_a_number_once(spark):
+    lines = spark.createDataFrame([(1, "a.csv", 1, "tpep_pickup_datetime,vendorid,total_amount"), (2, "a.csv", 2, "NA,2.0,2.5")],
+                                  "line_id long, file_name string, line_number int, line string")
+    parsed = parse_data_lines(lines, ["vendorid", "total_amount"])
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(NUMBER_PATTERN) == 2          # one step for integers, one for other numbers
+    assert parsed.select("status", "vendorid", "total_amount").collect() == [("ok", 2, 2.5)]
+
+
 def test_month_comes_from_the_whole_file_name(spark):
     assert value(spark, "landing/a/output_2021-01.csv.gz", file_month) == "2021-01"
     assert value(spark, "landing/a/old_output_2021-01.csv.gz", file_month) is None

@@ -1,9 +1,12 @@
 """Data-quality checks: passing and failing cases."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import quality, suite
+from farebox.schema import TRIP_FACT_SCHEMA
 
 
 def test_check_sql_first_row_semantics(spark):
@@ -28,6 +31,27 @@ def test_not_null_counts_one_pass(spark):
     assert report == {"a": 1, "b": 1, "c": 1}
 
 
+def test_the_trip_fact_is_read_once_for_its_tests(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    def failures(rows):
+        fact = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), TRIP_FACT_SCHEMA)
+        report = suite.declared_tests(None, None, fact, relations=("fact_trips",)).collect()
+        assert all(r.passed == (r.failures == 0) for r in report)
+        return {(r.check_name, r.column_name): r.failures for r in report if r.failures}, len(report)
+
+    ids, vendors = ("a", "a", "a", "b", None, None), (1, None, None, 1, None, 1)
+    at = dt.datetime(2021, 1, 1)
+    found = failures([(i, v, 1, 1, at, at, 1.0, 1.0, "2021-01") for i, v in zip(ids, vendors)])
+    assert found == ({("unique", "trip_id"): 1, ("not_null", "trip_id"): 2, ("not_null", "vendor_id"): 3}, 7)
+    assert seen.value == len(ids)
+    assert failures([]) == ({}, 7)
+
+
 def test_rules_reject_unknown_relation_and_column(spark):
     rel = {"t": spark.createDataFrame([(1,)], "x int")}
     with pytest.raises(ValueError, match="unknown relation"):
